@@ -336,6 +336,7 @@ class CohortBuild:
     quarantined: DataFrame                # experiment, input_name, Sample_ID, n_rows
     errors: dict[str, str]                # experiment -> error for failed experiments
     cleaned: dict[str, DataFrame]         # input -> stacked cleaned rows (before quarantine)
+    experiments: list = field(default_factory=list)
 
 
 def build_cohorts(inputs: StudyInputs, experiments: list[Experiment], persist: bool = True) -> CohortBuild:
@@ -385,4 +386,4 @@ def build_cohorts(inputs: StudyInputs, experiments: list[Experiment], persist: b
                 cohort = cohort.join(side.select(KEY, *cols), KEY, "inner")
         wide[exp.name] = cohort
     return CohortBuild(members=members, wide=wide, chosen=chosen_all, quarantined=quarantined,
-                       errors=errors, cleaned=cleaned)
+                       errors=errors, cleaned=cleaned, experiments=list(experiments))
