@@ -85,53 +85,68 @@ def class_report(df: DataFrame, keys: list[str], label: str = "label", predicted
         *keys, "_r.class_name", "_r.precision", "_r.recall", "_r.f1", F.col("_r.support").cast("long").alias("support"))
 
 
-def score_groups(df: DataFrame, keys: list[str], label: str = "label", score: str = "score") -> DataFrame:
+def score_groups(df: DataFrame, keys: list[str], label: str = "label", score: str = "score",
+                 probabilities: bool = False) -> DataFrame:
     """One row per (keys, distinct score) with its positive and negative counts and running counts.
 
     ``cum_pos``/``cum_neg`` count rows with a score at or above this one;
-    ``idx`` numbers the distinct scores 1, 2, ... from the highest.
+    ``idx`` numbers the distinct scores 1, 2, ... from the highest.  With
+    ``probabilities`` the scores are known to lie in [0, 1].
     """
     g = df.groupBy(*keys, F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).cast("long").alias("pos"),
         F.count_if(F.col(label) != 1).cast("long").alias("neg"),
     ).withColumn("one", F.lit(1).cast("long"))
-    r = running_sums(g, keys, "score", ["pos", "neg", "one"], descending=True)
+    r = running_sums(g, keys, "score", ["pos", "neg", "one"], descending=True,
+                     bounds=(0.0, 1.0) if probabilities else None)
     return r.withColumnRenamed("cum_one", "idx").drop("one")
 
 
+def _auc_expr():
+    return F.sum(F.col("neg").cast("double") * (F.col("cum_pos") - F.col("pos") + F.col("pos") / 2.0))
+
+
+def _ap_expr():
+    prec = F.col("cum_pos").cast("double") / (F.col("cum_pos") + F.col("cum_neg")).cast("double")
+    return F.sum(F.col("pos").cast("double") * prec)
+
+
 def class_totals(df: DataFrame, keys: list[str], label: str = "label") -> DataFrame:
     return df.groupBy(*keys).agg(F.count_if(F.col(label) == 1).cast("long").alias("positives"),
                                  F.count_if(F.col(label) != 1).cast("long").alias("negatives"))
 
 
-def roc_auc(df: DataFrame, keys: list[str], label: str = "label", score: str = "score") -> DataFrame:
+def roc_auc(df: DataFrame, keys: list[str], label: str = "label", score: str = "score",
+            probabilities: bool = False) -> DataFrame:
     """Trapezoidal ROC AUC per group: P(score+ > score-) with ties counted one half; null with one class."""
-    g = score_groups(df, keys, label, score)
-    area = g.groupBy(*keys).agg(
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-        F.sum(F.col("neg").cast("double") * (F.col("cum_pos") - F.col("pos") + F.col("pos") / 2.0)).alias("_a"))
+    g = score_groups(df, keys, label, score, probabilities)
+    area = g.groupBy(*keys).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
+                                _auc_expr().alias("_a"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_a") / (F.col("positives").cast("double") * F.col("negatives").cast("double")))
     return area.select(*keys, "positives", "negatives", auc.alias("auc"))
 
 
-def average_precision(df: DataFrame, keys: list[str], label: str = "label", score: str = "score") -> DataFrame:
+def average_precision(df: DataFrame, keys: list[str], label: str = "label", score: str = "score",
+                      probabilities: bool = False) -> DataFrame:
     """Step-wise sum over distinct scores (descending) of precision times recall gained; null with no positive."""
-    g = score_groups(df, keys, label, score)
-    prec = F.col("cum_pos").cast("double") / (F.col("cum_pos") + F.col("cum_neg")).cast("double")
-    agg = g.groupBy(*keys).agg(F.sum("pos").alias("positives"), F.sum(F.col("pos").cast("double") * prec).alias("_s"))
+    g = score_groups(df, keys, label, score, probabilities)
+    agg = g.groupBy(*keys).agg(F.sum("pos").alias("positives"), _ap_expr().alias("_s"))
     ap = F.when(F.col("positives") > 0, F.col("_s") / F.col("positives").cast("double"))
     return agg.select(*keys, "positives", ap.alias("ap"))
 
 
-def roc_curve(df: DataFrame, keys: list[str], label: str = "label", score: str = "score") -> DataFrame:
+def roc_curve(df: DataFrame, keys: list[str], label: str = "label", score: str = "score",
+              probabilities: bool = False) -> DataFrame:
     """ROC points per group with both classes: start (0, 0), then each distinct score descending.
 
     A point whose false- and true-positive counts both equal the mean of its
     neighbours' lies on a straight segment and is dropped; the first and last
     distinct scores are always kept.  ``point`` renumbers kept points.
+    The distinct-score table is read three times (totals, neighbours, points),
+    so it is checkpointed once rather than recomputed.
     """
-    g = score_groups(df, keys, label, score)
+    g = score_groups(df, keys, label, score, probabilities).checkpoint(eager=True)
     totals = g.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.max("idx").alias("D"))
     totals = totals.where((F.col("P") > 0) & (F.col("N") > 0))
     nxt = g.select(*keys, (F.col("idx") - 1).alias("idx"), F.col("cum_pos").alias("next_tp"),
@@ -142,7 +157,8 @@ def roc_curve(df: DataFrame, keys: list[str], label: str = "label", score: str =
                  & (2 * F.col("cum_pos") == prev_tp + F.col("next_tp")))
     keep = (F.col("idx") == 1) | (F.col("idx") == F.col("D")) | ~F.coalesce(collinear, F.lit(False))
     kept = pts.where(keep).withColumn("one", F.lit(1).cast("long"))
-    numbered = running_sums(kept, keys, "score", ["one"], descending=True, prefix="point_")
+    numbered = running_sums(kept, keys, "score", ["one"], descending=True, prefix="point_",
+                            bounds=(0.0, 1.0) if probabilities else None)
     curve = numbered.select(*keys, F.col("point_one").cast("int").alias("point"),
                             F.col("score").alias("threshold"),
                             (F.col("cum_neg") / F.col("N")).alias("fpr"), (F.col("cum_pos") / F.col("P")).alias("tpr"))
@@ -151,9 +167,10 @@ def roc_curve(df: DataFrame, keys: list[str], label: str = "label", score: str =
     return start.unionByName(curve)
 
 
-def pr_curve(df: DataFrame, keys: list[str], label: str = "label", score: str = "score") -> DataFrame:
+def pr_curve(df: DataFrame, keys: list[str], label: str = "label", score: str = "score",
+             probabilities: bool = False) -> DataFrame:
     """Precision and recall at each distinct score (ascending), then the point recall 0, precision 1."""
-    g = score_groups(df, keys, label, score)
+    g = score_groups(df, keys, label, score, probabilities)
     totals = g.groupBy(*keys).agg(F.sum("pos").alias("P"), F.max("idx").alias("D")).where(F.col("P") > 0)
     pts = g.join(totals, keys)
     curve = pts.select(*keys, (F.col("D") - F.col("idx") + 1).cast("int").alias("point"),
@@ -165,14 +182,28 @@ def pr_curve(df: DataFrame, keys: list[str], label: str = "label", score: str =
     return curve.unionByName(end)
 
 
-def evaluate(df: DataFrame, keys: list[str], label: str = "label", score: str = "score") -> DataFrame:
-    """n, positives, accuracy at 0.5, log loss, ROC AUC and average precision per group."""
-    pred = df.withColumn("predicted", threshold(F.col(score)))
-    base = accuracy(pred, keys, label).join(log_loss(df, keys, label, score).drop("n"), keys)
-    auc = roc_auc(df, keys, label, score).select(*keys, "positives", F.col("auc").alias("roc_auc"))
-    ap = average_precision(df, keys, label, score).select(*keys, F.col("ap").alias("average_precision"))
-    return base.join(auc, keys).join(ap, keys).select(
-        *keys, "n", "positives", "accuracy", "log_loss", "roc_auc", "average_precision")
+def evaluate(df: DataFrame, keys: list[str], label: str = "label", score: str = "score",
+             probabilities: bool = True, t: float = 0.5) -> DataFrame:
+    """n, positives, accuracy at ``t``, log loss, ROC AUC and average precision per group.
+
+    All six come from one aggregate over the distinct-score groups, so the
+    scored rows are read and shuffled once.
+    """
+    g = score_groups(df, keys, label, score, probabilities)
+    s = F.least(F.greatest(F.col("score"), F.lit(LOG_CLIP)), F.lit(1 - LOG_CLIP))
+    above = F.col("score") > F.lit(t)
+    agg = g.groupBy(*keys).agg(
+        F.sum(F.col("pos") + F.col("neg")).alias("n"), F.sum("pos").alias("positives"),
+        F.sum("neg").alias("negatives"),
+        F.sum(F.when(above, F.col("pos")).otherwise(F.col("neg"))).alias("_correct"),
+        F.sum(F.col("pos") * F.log(s) + F.col("neg") * F.log(F.lit(1.0) - s)).alias("_ll"),
+        _auc_expr().alias("_a"), _ap_expr().alias("_ap"))
+    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
+    return agg.select(
+        *keys, "n", "positives", (F.col("_correct") / F.col("n")).alias("accuracy"),
+        (-F.col("_ll") / F.col("n")).alias("log_loss"),
+        F.when(both, F.col("_a") / (F.col("positives").cast("double") * F.col("negatives").cast("double"))).alias("roc_auc"),
+        F.when(F.col("positives") > 0, F.col("_ap") / F.col("positives").cast("double")).alias("average_precision"))
 
 
 def score_summary(df: DataFrame, keys: list[str], score: str = "score") -> DataFrame:

@@ -25,15 +25,19 @@ def _bucket(value, lo, hi, buckets: int, descending: bool):
 
 def running_sums(df: DataFrame, keys: list[str], order: str, sums: list[str], *, descending: bool = False,
                  tiebreak: list[str] | None = None, buckets: int = DEFAULT_BUCKETS,
-                 prefix: str = "cum_") -> DataFrame:
+                 prefix: str = "cum_", bounds: tuple[float, float] | None = None) -> DataFrame:
     """Add inclusive running sums of ``sums`` within ``keys`` in order of ``order`` (then ``tiebreak``).
 
     Nulls of ``order`` come last.  Rows with equal order and tiebreak values
     must not occur (aggregate them first), or their relative order is open.
+    ``bounds`` gives the value range when it is known (probabilities), which
+    saves the pass that finds it.
     """
     tiebreak = tiebreak or []
     v = F.col(order)
-    if keys:
+    if bounds is not None:
+        with_b = df.withColumns({"_lo": F.lit(float(bounds[0])), "_hi": F.lit(float(bounds[1]))})
+    elif keys:
         bounds = df.groupBy(*keys).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
         with_b = df.join(bounds, keys)
     else:

@@ -85,24 +85,24 @@ def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.roc_curve(scored_set(spark, data_dir), VERSION)
+    return M.roc_curve(scored_set(spark, data_dir), VERSION, probabilities=True)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.roc_auc(scored_set(spark, data_dir), VERSION)
+    return M.roc_auc(scored_set(spark, data_dir), VERSION, probabilities=True)
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.pr_curve(scored_set(spark, data_dir), VERSION)
+    return M.pr_curve(scored_set(spark, data_dir), VERSION, probabilities=True)
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.average_precision(scored_set(spark, data_dir), VERSION)
+    return M.average_precision(scored_set(spark, data_dir), VERSION, probabilities=True)
 
 
 def evaluate_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model version: n, positives, accuracy, log loss, ROC AUC and average precision."""
-    return M.evaluate(scored_set(spark, data_dir), VERSION)
+    return M.evaluate(scored_set(spark, data_dir), VERSION, probabilities=True)
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
