@@ -212,7 +212,7 @@ def multiclass_boosting(spark: SparkSession, data_dir: str, rounds: int = 100, o
     probs = F.transform("_m", lambda m: F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * m)))
     norm = raw.withColumn("_p", probs).withColumn("_s", F.aggregate("_p", F.lit(0.0), lambda a, x: a + x)) \
         .withColumn("_p", F.transform("_p", lambda x: x / F.col("_s")))
-    best = F.array_position("_p", F.array_max("_p")) - 1
+    best = (F.array_position("_p", F.array_max("_p")) - 1).cast("int")
     codes = F.array(*[F.lit(int(v)) for v in classes])
     out = norm.select("Sample_ID", F.col("T_cycles").alias("actual"), F.element_at(codes, best + 1).alias("predicted"),
                       F.array_max("_p").alias("probability"), "_p")
