@@ -80,7 +80,7 @@ def principal_components(df: DataFrame, features: list[str], k: int = 2):
     vec = VectorAssembler(inputCols=[f"`{f}`" if "." in f else f for f in features], outputCol="_v",
                           handleInvalid="skip").transform(df.select(*features))
     model = PCA(k=min(k, len(features)), inputCol="_v", outputCol="_pc").fit(vec)
-    pc = model.pc.toArray()
+    pc = np.array(model.pc.toArray(), copy=True)
     for j in range(pc.shape[1]):
         i = int(np.argmax(np.abs(pc[:, j])))
         if pc[i, j] < 0:
@@ -141,7 +141,13 @@ def correlations(df: DataFrame, features: list[str]) -> dict[tuple[str, str], fl
     pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1:]]
     if not pairs:
         return {}
-    r = df.agg(*[F.corr(F.col(a), F.col(b)).alias(f"_{i}") for i, (a, b) in enumerate(pairs)]).first()
+    def corr(a, b):
+        # Pairwise-complete Pearson correlation; a constant column gives null instead of a division error.
+        x = F.when(F.col(b).isNotNull(), F.col(a))
+        y = F.when(F.col(a).isNotNull(), F.col(b))
+        return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+    r = df.agg(*[corr(a, b).alias(f"_{i}") for i, (a, b) in enumerate(pairs)]).first()
     out = {}
     for i, (a, b) in enumerate(pairs):
         v = r[f"_{i}"]

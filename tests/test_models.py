@@ -42,3 +42,21 @@ def test_saved_model_rescores_identically(spark, sf001):
 def test_tree_table_shape(spark, sf001):
     rows = MJ.fit_boosted_trees(spark, sf001).collect()
     assert len(rows) == 100 and all(1 <= r["n_leaves"] <= 8 for r in rows)
+
+
+def test_staged_scores_end_at_model_probability(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cohortlab.operators import boosting as B
+    from cohortlab.operators import models as MD
+    from cohortlab.session import work_dir
+
+    d = MJ.site_model_data(spark, sf001)
+    model = MD.fit_boosted(d.train, d.spec, MD.BoostParams(rounds=7))
+    staged = B.staged_scores(model, d.test, ["Sample_ID"], work_dir(spark, "test"))
+    last = staged.where(F.col("round") == 7).select("Sample_ID", F.col("score").alias("staged"))
+    direct = MD.score(model, d.test, ["Sample_ID"])
+    rows = last.join(direct, "Sample_ID").collect()
+    assert len(rows) == d.test.count() and rows
+    assert all(abs(r["staged"] - r["score"]) < 1e-9 for r in rows)
+    assert staged.select("round").distinct().count() == 7
