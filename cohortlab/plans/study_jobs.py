@@ -281,6 +281,9 @@ def sweep(spark: SparkSession, data_dir: str, out: str, seeds=SEEDS, budget: Stu
                     try:
                         r = holdout_evaluation_run(c, sel, seed, budget, out, version)
                         row = (e.name, name, int(seed), "boosted_trees", r["holdout_auc"], "ok", None)
+                        spark.createDataFrame([tuple(r[k.split()[0]] for k in HOLDOUT_SCHEMA.split(", "))],
+                                              HOLDOUT_SCHEMA).coalesce(1).write.mode("append").parquet(
+                            f"{out}/holdout_runs/version={version}/subversion={subversion}")
                     except Exception as exc:  # a failed run must not stop the others
                         msg = f"{type(exc).__name__}: {exc}".strip() or traceback.format_exc(limit=1)
                         row = (e.name, name, int(seed), "boosted_trees", None, "failed", msg[:2000])
