@@ -263,10 +263,12 @@ RUN_SCHEMA = "experiment string, selector string, seed int, algorithm string, au
 
 
 def sweep(spark: SparkSession, data_dir: str, out: str, seeds=SEEDS, budget: StudyBudget | None = None,
-          version: str = "v1", subversion: str = "s1") -> DataFrame:
-    """Every experiment x selector x seed; failed runs recorded; runs already stored are skipped."""
+          version: str = "v1", subversion: str = "s1", only: tuple | None = None) -> DataFrame:
+    """Every experiment x selector x seed (or the experiments in ``only``); failed runs recorded;
+    runs already stored are skipped."""
     budget = budget or StudyBudget()
     exps, cohorts = experiment_cohorts(spark, data_dir)
+    exps = [e for e in exps if only is None or e.name in only]
     done = R.stored_runs(spark, out, version, subversion)
     for e in exps:
         c = cohorts[e.name]

@@ -41,23 +41,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint dir) when set.
-    A local-mode session with neither gets a fresh private folder; a cluster
-    session without a shared folder is an error, since a machine-local folder
-    would not survive the loss of an executor.
+    Uses the context's checkpoint folder, or ``spark.checkpoint.dir`` from the
+    session's configuration.  A local-mode session with neither gets a fresh
+    private folder; a cluster session without a shared folder is an error,
+    since a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return str(root).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running cohortlab jobs")
-    root = tempfile.mkdtemp(prefix="cohortlab-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlab-"))
+    return str(sc.getCheckpointDir()).rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

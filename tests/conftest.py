@@ -16,10 +16,9 @@ def _data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[8]", shuffle_partitions=8, app="cohortlab-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="cohortlab-test-")
-        s.conf.set("spark.checkpoint.dir", folder)
-        s.sparkContext.setCheckpointDir(folder)
+    sc = s.sparkContext
+    if sc.getCheckpointDir() is None and not sc.getConf().get("spark.checkpoint.dir", None):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlab-test-"))
     yield s
     s.stop()
 
