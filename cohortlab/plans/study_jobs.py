@@ -324,3 +324,42 @@ def unlabelled_cohort(inputs: C.StudyInputs, exp: C.Experiment) -> DataFrame:
                         choices=exp.choices)
     b = C.build_cohorts(inputs, [free])
     return b.wide[exp.name]
+
+
+def select_per_fold(spark: SparkSession, data_dir: str, selector: str | None = "variable_features",
+                    k: int = 3, seed: int = 42) -> DataFrame:
+    """Features kept per outer fold by a selector fitted on the other folds' training rows only."""
+    if selector not in (None, "none") and selector not in C.SELECTORS:
+        raise ValueError(f"unknown selector {selector!r}")
+    c = site_study_cohort(spark, data_dir)
+    train = SP.stratified_holdout(c.rows, 0.25, seed).where("split = 'train'").drop("split")
+    folded = SP.stratified_folds(train, k, seed).checkpoint(eager=True)
+    rows = []
+    for f in range(1, k + 1):
+        kept = set(select_features(selector, folded.where(F.col("fold") != f).drop("fold"), c.numeric, seed))
+        rows += [(f, feat, feat in kept) for feat in c.numeric]
+    return spark.createDataFrame(rows, "fold int, feature string, selected boolean")
+
+
+def prepare_cohort(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Per experiment: class-balanced split, encoded label, and a feature list written with roles
+    (numeric predictors screened by variance on training rows only, every categorical kept)."""
+    exps, cohorts = experiment_cohorts(spark, data_dir)
+    parts, features = [], []
+    for e in exps:
+        c = cohorts[e.name]
+        if c.error is not None:
+            continue
+        split = SP.stratified_holdout(c.rows, 0.25, seed).checkpoint(eager=True)
+        train = split.where("split = 'train'")
+        present = S.present_features(train, c.numeric)
+        kept = {r["feature"] for r in S.by_variance(train, present).where("selected").collect()} if present else set()
+        features += [(e.name, f, "numeric") for f in present if f in kept]
+        features += [(e.name, f, "categorical") for f in c.categorical]
+        parts.append(split.select(F.lit(e.name).alias("experiment"), "Sample_ID", "label", "split"))
+    spark.createDataFrame(features, "experiment string, feature string, role string").write.mode("overwrite") \
+        .parquet(f"{out_dir or work_dir(spark, 'prepare_cohort')}/feature_lists")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
