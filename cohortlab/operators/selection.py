@@ -33,6 +33,15 @@ def present_features(df: DataFrame, features: list[str]) -> list[str]:
     return [f for i, f in enumerate(features) if r[f"_{i}"] > 0]
 
 
+def fill_medians(df: DataFrame, features: list[str], id_col: str = "Sample_ID") -> DataFrame:
+    """Missing feature values replaced by the feature's median over ``df`` (0 for a feature with none)."""
+    from cohortlab.operators.models import fit_fills
+    fills = {r["feature"]: r["fill"] for r in fit_fills(df, features, id_col).collect()} if features else {}
+    rest = [c for c in df.columns if c not in set(features)]
+    return df.select(*rest, *[F.coalesce(F.col(f).cast("double"), F.lit(float(fills.get(f) or 0.0))).alias(f)
+                              for f in features])
+
+
 def by_variance(df: DataFrame, features: list[str], n_samples: int | None = None,
                 id_col: str = "Sample_ID") -> DataFrame:
     """Population variance per feature; keep all when p < n/2, else the top ceil(0.2 p)."""

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.operators import boruta as BO
+from cohortlab.operators import elimination as EL
 from cohortlab.operators import labels as L
 from cohortlab.operators import selection as S
 from cohortlab.operators import stats as ST
@@ -123,6 +125,20 @@ def select_by_mrmr(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.by_mrmr(c.rows, c.features)
 
 
+def select_by_boruta(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Boruta shadow-feature selection over the site cohort (median-filled features, alpha 0.1, 200 rounds)."""
+    c = site_cohort(spark, data_dir)
+    rows = S.fill_medians(c.rows.select("Sample_ID", "label", *c.features), c.features)
+    return BO.by_boruta(rows, c.features, seed=seed)
+
+
+def select_by_elimination(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Recursive elimination with a linear model over the site cohort, size chosen by 5-fold CV AUC."""
+    c = site_cohort(spark, data_dir)
+    rows = S.fill_medians(c.rows.select("Sample_ID", "label", *c.features), c.features)
+    return EL.by_elimination(rows, c.features, folds=5, seed=seed)
+
+
 SITE_COHORT_SQL = """
 WITH o AS (SELECT DISTINCT * FROM outcome_sheet),
 oc AS (SELECT Sample_ID, CASE WHEN isnan(TFx_C1) THEN NULL ELSE TFx_C1 END AS TFx_C1,

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import boosting as B
+from cohortlab.operators import boruta as BO
+from cohortlab.operators import elimination as EL
 from cohortlab.operators import cohort as C
 from cohortlab.operators import metrics as M
 from cohortlab.operators import models as MD
@@ -101,8 +103,11 @@ def select_features(selector: str | None, train: DataFrame, numeric: list[str],
                         if t[0] != "(intercept)"], key=lambda t: (-abs(t[1]), t[0]))
         import math
         return [f for f, _ in coefs[:math.ceil(0.2 * len(coefs))]]
-    elif selector in ("boruta_rf", "smv_rfe"):
-        raise NotImplementedError(f"selector {selector!r} is not available yet")
+    elif selector == "boruta_rf":
+        t = BO.by_boruta(S.fill_medians(train.select("Sample_ID", "label", *present), present), present, seed=seed)
+    elif selector == "smv_rfe":
+        t = EL.by_elimination(S.fill_medians(train.select("Sample_ID", "label", *present), present), present,
+                              folds=5, seed=seed)
     else:
         raise ValueError(f"unknown selector {selector!r}")
     keep = {r["feature"] for r in t.where("selected").collect()}
