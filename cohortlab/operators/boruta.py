@@ -27,6 +27,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -153,12 +154,16 @@ def shadow_vectors(long: DataFrame, positions: DataFrame, rounds: list[int], fea
 
 
 def by_boruta(df: DataFrame, features: list[str], label: str = "label", seed: int = 42, alpha: float = 0.1,
-              max_rounds: int = 200, concurrency: int = 8, id_col: str = "Sample_ID") -> DataFrame:
+              max_rounds: int = 200, block_size: int = 8, id_col: str = "Sample_ID") -> DataFrame:
     """(feature, hits, decision, selected) from Boruta rounds of class-balanced random forests.
 
-    ``df`` holds one row per sample with no missing feature values.
+    ``df`` holds one row per sample with no missing feature values.  Rounds run
+    in blocks of ``block_size`` forests fitted side by side.
     """
     spark = df.sparkSession
+    schema = "feature string, hits int, decision string, selected boolean"
+    if not features:
+        return spark.createDataFrame([], schema)
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(counts.values())
     # "Balanced" weights: each class weighs as much in total as the other.
@@ -171,23 +176,40 @@ def by_boruta(df: DataFrame, features: list[str], label: str = "label", seed: in
                                       .alias("_h")), value="_h", tiebreak=id_col, out="_pos")
     pos = pos.select(id_col, "_pos").checkpoint(eager=True)
     state = BorutaState(list(features), alpha)
-    while state.undecided() and state.rounds < max_rounds:
-        active = state.active()
-        block = list(range(state.rounds + 1, min(state.rounds + concurrency, max_rounds) + 1))
-        data = shadow_vectors(long, pos, block, active, seed, id_col).checkpoint(eager=True)
+
+    def build(block: list[int], built_for: list[str]):
+        return block, built_for, shadow_vectors(long, pos, block, built_for, seed, id_col).checkpoint(eager=True)
+
+    def fit(r: int, data: DataFrame, built_for: list[str], active: list[str]):
+        # The block was built for ``built_for``; features rejected since then leave this forest.
+        a = len(built_for)
+        keep = [i for i, f in enumerate(built_for) if f in set(active)]
+        rows_r = data.where(F.col("round") == r)
+        if len(keep) < a:
+            rows_r = VectorSlicer(inputCol="features", outputCol="_kept", indices=keep + [a + i for i in keep]) \
+                .transform(rows_r).drop("features").withColumnRenamed("_kept", "features")
         forest = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                         numTrees=tree_count(len(active)), maxDepth=MAX_TREE_DEPTH,
-                                        featureSubsetStrategy="sqrt", bootstrap=True)
-
-        def fit(r, forest=forest, data=data):
-            model = forest.copy({forest.seed: int(seed) * 1000 + r}).fit(data.where(F.col("round") == r))
-            return model.featureImportances.toArray()
-
-        with ThreadPoolExecutor(max_workers=min(concurrency, len(block))) as pool:
-            results = list(pool.map(fit, block))
-        a = len(active)
-        for imp in results:
-            state.record({f: float(imp[i]) for i, f in enumerate(active)}, float(max(imp[a:2 * a])))
-            if not state.undecided():
+                                        featureSubsetStrategy="sqrt", bootstrap=True, seed=int(seed) * 1000 + r)
+        return forest.fit(rows_r).featureImportances.toArray()
+
+    def next_rounds(after: int) -> list[int]:
+        return list(range(after + 1, min(after + block_size, max_rounds) + 1))
+
+    with ThreadPoolExecutor(max_workers=block_size + 1) as pool:
+        pending = pool.submit(build, next_rounds(0), state.active())
+        while True:
+            block, built_for, data = pending.result()
+            active = state.active()
+            # The next block's shadows are built while this block's forests grow.
+            following = next_rounds(block[-1])
+            pending = pool.submit(build, following, active) if following else None
+            results = list(pool.map(lambda r: fit(r, data, built_for, active), block))
+            k = len(active)
+            for imp in results:
+                state.record({f: float(imp[i]) for i, f in enumerate(active)}, float(max(imp[k:2 * k])))
+                if not state.undecided():
+                    break
+            if pending is None or not state.undecided():
                 break
-    return spark.createDataFrame(state.final(), "feature string, hits int, decision string, selected boolean")
+    return spark.createDataFrame(state.final(), schema)
