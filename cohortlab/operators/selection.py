@@ -12,6 +12,8 @@ import math
 
 import numpy as np
 from pyspark.ml.feature import PCA, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -145,23 +147,42 @@ def anova_f(df: DataFrame, features: list[str], label: str = "label") -> dict[st
     return out
 
 
+# Feature pairs summed in one pass: six running sums per pair, so a row carries at most
+# 6 x PAIRS_PER_PASS numbers whatever the feature count.
+PAIRS_PER_PASS = 4096
+
+
 def correlations(df: DataFrame, features: list[str]) -> dict[tuple[str, str], float | None]:
-    """Pearson correlation of every feature pair over rows where both have values (one aggregate)."""
-    pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1:]]
-    if not pairs:
-        return {}
-    def corr(a, b):
-        # Pairwise-complete Pearson correlation; a constant column gives null instead of a division error.
-        x = F.when(F.col(b).isNotNull(), F.col(a))
-        y = F.when(F.col(a).isNotNull(), F.col(b))
-        return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-
-    r = df.agg(*[corr(a, b).alias(f"_{i}") for i, (a, b) in enumerate(pairs)]).first()
+    """Pearson correlation of every feature pair over rows where both have values.
+
+    Each row contributes (1, a, b, a^2, b^2, ab) for every pair it holds both
+    values of; MLlib's ``Summarizer`` sums those vectors on the JVM.  Pairs
+    are cut into passes of ``PAIRS_PER_PASS``.  A constant column gives null.
+    """
+    pairs = [(i, j) for i in range(len(features)) for j in range(i + 1, len(features))]
     out = {}
-    for i, (a, b) in enumerate(pairs):
-        v = r[f"_{i}"]
-        v = None if v is None or (isinstance(v, float) and math.isnan(v)) else v
-        out[(a, b)] = out[(b, a)] = v
+    x = F.array(*[F.col(f).cast("double") for f in features]).alias("_x")
+    rows = df.select(x)
+    for start in range(0, len(pairs), PAIRS_PER_PASS):
+        chunk = pairs[start:start + PAIRS_PER_PASS]
+        ii = ", ".join(str(i) for i, _ in chunk)
+        jj = ", ".join(str(j) for _, j in chunk)
+        stats = F.expr(
+            f"flatten(transform(arrays_zip(array({ii}), array({jj})), q -> "
+            f"CASE WHEN _x[q['0']] IS NOT NULL AND _x[q['1']] IS NOT NULL AND NOT isnan(_x[q['0']]) "
+            f"AND NOT isnan(_x[q['1']]) THEN array(1D, _x[q['0']], _x[q['1']], _x[q['0']] * _x[q['0']], "
+            f"_x[q['1']] * _x[q['1']], _x[q['0']] * _x[q['1']]) ELSE array(0D, 0D, 0D, 0D, 0D, 0D) END))")
+        summed = rows.select(array_to_vector(stats).alias("_s")) \
+            .agg(vector_to_array(Summarizer.sum(F.col("_s"))).alias("_s")).first()["_s"]
+        for k, (i, j) in enumerate(chunk):
+            n, sa, sb, saa, sbb, sab = summed[6 * k:6 * k + 6] if summed is not None else (0.0,) * 6
+            r = None
+            if n > 0:
+                cov = sab / n - (sa / n) * (sb / n)
+                va, vb = saa / n - (sa / n) ** 2, sbb / n - (sb / n) ** 2
+                if va > 1e-12 * max(saa / n, 1e-300) and vb > 1e-12 * max(sbb / n, 1e-300):
+                    r = max(-1.0, min(1.0, cov / math.sqrt(va * vb)))
+            out[(features[i], features[j])] = out[(features[j], features[i])] = r
     return out
 
 
