@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlab.functions.columns import nan_to_null
+from cohortlab.functions.columns import DECIMAL_PATTERN, missing_token_to_null, nan_to_null, text_to_double
 
 OUTCOME_SHEET = T.StructType([
     T.StructField("Sample_ID", T.StringType()),
@@ -154,3 +154,70 @@ def feature_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
     """Numeric columns of ``df`` other than ``exclude``, in table order."""
     return [f.name for f in df.schema.fields
             if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
+
+
+# Widest text row the readers accept: feature-major matrices have one column per sample.
+MAX_TEXT_COLUMNS = 1_000_000
+
+
+def read_keyed_text(spark: SparkSession, path: str, sep: str = ",", key: str | None = None,
+                    table: str | None = None) -> DataFrame:
+    """Read a delimited text export with a header; its first column is the key (renamed ``key`` if given).
+
+    Cells are read as text and missing-value tokens become null.  With
+    ``table`` the result is conformed to that study table's declared schema
+    (as ``read_table`` does for Parquet).  Otherwise a column is numeric (double)
+    when every non-missing cell is a decimal number, found with one aggregate
+    over all columns; other columns stay text.
+    """
+    raw = (spark.read.option("header", True).option("sep", sep).option("maxColumns", MAX_TEXT_COLUMNS)
+           .option("inferSchema", False).option("mode", "FAILFAST").csv(path))
+    first = raw.columns[0]
+    key = key or first
+    cols = [missing_token_to_null(F.col(f"`{c}`")).alias(key if c == first else c) for c in raw.columns]
+    text = raw.select(*cols)
+    if table is not None:
+        if table in DECLARED:
+            return _conform(_typed(text, DECLARED[table]), table, DECLARED[table], open_layout=False)
+        if table in OPEN_LAYOUT:
+            keys = {f.name for f in OPEN_LAYOUT[table].fields}
+            numeric = [c for c in text.columns if c not in keys]
+            typed = text.select(*[F.col(f"`{c}`") for c in text.columns if c in keys],
+                                *[text_to_double(F.col(f"`{c}`")).alias(c) for c in numeric])
+            return _conform(_typed(typed, OPEN_LAYOUT[table]), table, OPEN_LAYOUT[table], open_layout=True)
+        raise KeyError(f"unknown study table {table!r}")
+    others = [c for c in text.columns if c != key]
+    if not others:
+        return text
+    bad = text.agg(*[F.count_if(F.col(f"`{c}`").isNotNull() & ~F.trim(F.col(f"`{c}`")).rlike(DECIMAL_PATTERN))
+                     .alias(f"_{i}") for i, c in enumerate(others)]).first()
+    return text.select(F.col(f"`{key}`"), *[text_to_double(F.col(f"`{c}`")).alias(c) if bad[f"_{i}"] == 0
+                                     else F.col(f"`{c}`") for i, c in enumerate(others)])
+
+
+def _typed(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text cells of the declared columns turned into their declared types (numbers via ``text_to_double``)."""
+    declared = {f.name: f.dataType for f in schema.fields}
+    out = []
+    for c in text.columns:
+        dtype = declared.get(c)
+        col = F.col(f"`{c}`")
+        if isinstance(dtype, T.NumericType) and dict(text.dtypes)[c] == "string":
+            col = text_to_double(col).cast(dtype)
+        elif isinstance(dtype, T.ArrayType) and dict(text.dtypes)[c] == "string":
+            # A list cell is written as JSON text, e.g. ["a", "b"].
+            col = F.from_json(col, dtype)
+        elif dtype is not None and not isinstance(dtype, T.StringType):
+            col = col.cast(dtype)
+        out.append(col.alias(c))
+    return text.select(*out)
+
+
+def read_keyed_csv(spark: SparkSession, path: str, key: str | None = None, table: str | None = None) -> DataFrame:
+    """Comma-separated export with a header; the first column is the key."""
+    return read_keyed_text(spark, path, ",", key, table)
+
+
+def read_keyed_tsv(spark: SparkSession, path: str, key: str | None = None, table: str | None = None) -> DataFrame:
+    """Tab-separated export with a header; the first column is the key."""
+    return read_keyed_text(spark, path, "\t", key, table)
