@@ -123,11 +123,12 @@ class BorutaState:
 
 
 def shadow_vectors(long: DataFrame, positions: DataFrame, rounds: list[int], features: list[str],
-                   seed: int, id_col: str = "Sample_ID") -> DataFrame:
+                   seed: int, id_col: str = "Sample_ID", labels: DataFrame | None = None) -> DataFrame:
     """(round, id, label, weight, features) with features = active values then their shadows.
 
-    ``long`` is (id, label, weight, feature, value) without missing values and
-    ``positions`` numbers the samples 1..n.  The shadow of feature f for the
+    ``long`` is (id, label, weight, feature, value) without missing values,
+    ``positions`` numbers the samples 1..n and ``labels`` gives (id, label,
+    weight) once per sample (taken from ``long`` when not given).  The shadow of feature f for the
     sample at position q, in round r, is f's value of the sample ranked q-th
     under the hash of (seed, r, f, id): a fresh permutation per round and
     feature, and the same one when a task is retried.
@@ -146,7 +147,8 @@ def shadow_vectors(long: DataFrame, positions: DataFrame, rounds: list[int], fea
         .join(positions.select(id_col, "_pos"), "_pos").drop("_pos")
     cells = per_round.select("round", id_col, "_slot", "value").unionByName(shadows.select(
         "round", id_col, "_slot", "value"))
-    labels = long.select(id_col, "label", "weight").dropDuplicates([id_col])
+    if labels is None:
+        labels = long.select(id_col, "label", "weight").dropDuplicates([id_col])
     vec = cells.groupBy("round", id_col).agg(
         F.array_sort(F.collect_list(F.struct("_slot", "value"))).alias("_cells")) \
         .select("round", id_col, array_to_vector(F.transform("_cells", lambda c: c["value"])).alias("features"))
@@ -175,10 +177,12 @@ def by_boruta(df: DataFrame, features: list[str], label: str = "label", seed: in
     pos = global_position(rows.select(id_col, F.xxhash64(F.lit("positions"), F.col(id_col)).cast("double")
                                       .alias("_h")), value="_h", tiebreak=id_col, out="_pos")
     pos = pos.select(id_col, "_pos").checkpoint(eager=True)
+    labels = rows.select(id_col, "label", "weight")
     state = BorutaState(list(features), alpha)
 
     def build(block: list[int], built_for: list[str]):
-        return block, built_for, shadow_vectors(long, pos, block, built_for, seed, id_col).checkpoint(eager=True)
+        data = shadow_vectors(long, pos, block, built_for, seed, id_col, labels=labels)
+        return block, built_for, data.checkpoint(eager=True)
 
     def fit(r: int, data: DataFrame, built_for: list[str], active: list[str]):
         # The block was built for ``built_for``; features rejected since then leave this forest.

@@ -31,15 +31,18 @@ BROADCAST_CELLS = 2_000_000
 
 
 def cross_product_sums(df: DataFrame, features: list[str], label: str = "label",
-                       group: str | None = None) -> dict:
-    """Upper triangle of z z' summed over rows, z = (1, features, label), per ``group`` value.
+                       group: str | None = None, shift: list[float] | None = None) -> dict:
+    """Upper triangle of z z' summed over rows, z = (1, features - shift, label), per ``group`` value.
 
     The products are built with array functions on the JVM and summed by
     MLlib's ``Summarizer``: each aggregation buffer holds (p + 2)(p + 3) / 2
-    numbers, whatever the row count.
+    numbers, whatever the row count.  Centred cross-products do not depend on
+    ``shift``; shifting by the feature means keeps the sums from cancelling.
     """
     m = len(features) + 2
-    z = F.array(F.lit(1.0), *[F.col(f).cast("double") for f in features], F.col(label).cast("double"))
+    shift = shift or [0.0] * len(features)
+    z = F.array(F.lit(1.0), *[F.col(f).cast("double") - F.lit(float(c)) for f, c in zip(features, shift)],
+                F.col(label).cast("double"))
     products = F.expr(f"flatten(transform(sequence(0, {m - 1}), "
                       f"i -> transform(slice(_z, i + 1, {m} - i), v -> _z[i] * v)))")
     rows = df.select(*([F.col(group).alias("_g")] if group else [F.lit(0).alias("_g")]), z.alias("_z"))
@@ -121,7 +124,9 @@ def by_elimination(df: DataFrame, features: list[str], label: str = "label", fol
     p = len(features)
     folded = SP.stratified_folds(df.select(id_col, label, *features), folds, seed, label, id_col)
     folded = folded.checkpoint(eager=True)
-    sums = cross_product_sums(folded, features, label, group="fold")
+    means = folded.agg(*[F.avg(F.col(f).cast("double")).alias(f"_{i}") for i, f in enumerate(features)]).first()
+    sums = cross_product_sums(folded, features, label, group="fold",
+                              shift=[float(means[f"_{i}"] or 0.0) for i in range(p)])
     total = sum(sums.values())
     table = []
     for f in sorted(sums):

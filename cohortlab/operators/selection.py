@@ -161,7 +161,12 @@ def correlations(df: DataFrame, features: list[str]) -> dict[tuple[str, str], fl
     """
     pairs = [(i, j) for i in range(len(features)) for j in range(i + 1, len(features))]
     out = {}
-    x = F.array(*[F.col(f).cast("double") for f in features]).alias("_x")
+    if not pairs:
+        return out
+    # Values are shifted by their feature's mean, so the one-pass sums do not cancel.
+    centre = df.agg(*[F.avg(F.col(f).cast("double")).alias(f"_{i}") for i, f in enumerate(features)]).first()
+    x = F.array(*[F.col(f).cast("double") - F.lit(float(centre[f"_{i}"] or 0.0))
+                  for i, f in enumerate(features)]).alias("_x")
     rows = df.select(x)
     for start in range(0, len(pairs), PAIRS_PER_PASS):
         chunk = pairs[start:start + PAIRS_PER_PASS]
