@@ -37,6 +37,10 @@ from cohortlab.operators.stats import to_long
 
 # Deepest tree the engine grows; stands in for unlimited depth.
 MAX_TREE_DEPTH = 30
+# Split statistics gathered per pass over the rows.  Unlimited-depth trees have
+# thousands of nodes each; a larger budget splits more of them per pass, and
+# cached node ids (checkpointed every 10 levels) spare re-walking the trees.
+FOREST_NODE_MEMORY_MB = 1024
 
 
 def binomial_upper(hits: int, rounds: int) -> float:
@@ -194,7 +198,8 @@ def by_boruta(df: DataFrame, features: list[str], label: str = "label", seed: in
                 .transform(rows_r).drop("features").withColumnRenamed("_kept", "features")
         forest = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                                         numTrees=tree_count(len(active)), maxDepth=MAX_TREE_DEPTH,
-                                        featureSubsetStrategy="sqrt", bootstrap=True, seed=int(seed) * 1000 + r)
+                                        featureSubsetStrategy="sqrt", bootstrap=True, seed=int(seed) * 1000 + r,
+                                        maxMemoryInMB=FOREST_NODE_MEMORY_MB, cacheNodeIds=True)
         return forest.fit(rows_r).featureImportances.toArray()
 
     def next_rounds(after: int) -> list[int]:
