@@ -13,6 +13,7 @@ from cohortlab.operators import splits as SP
 from cohortlab.operators.ranking import global_position
 from cohortlab.operators.stats import to_long
 from cohortlab.plans import site_jobs as SJ
+from cohortlab.plans import study_jobs as STJ
 
 
 def _built_rows(n=60, seed=3):
@@ -170,3 +171,14 @@ def test_fill_medians(spark):
     got = {r["Sample_ID"]: (r["x"], r["y"]) for r in S.fill_medians(df, ["x", "y"]).collect()}
     assert got["c"] == (3.0, 0.0) and got["d"] == (10.0, 0.0)
     assert math.isclose(got["a"][0], 1.0)
+
+
+@pytest.mark.parametrize("selector", ["smv_rfe", "variable_features"])
+def test_select_per_fold(spark, sf001, selector):
+    c = SJ.site_cohort(spark, sf001)
+    out = STJ.select_per_fold(spark, sf001, selector, k=3).collect()
+    assert sorted({r["fold"] for r in out}) == [1, 2, 3]
+    for f in (1, 2, 3):
+        mine = [r for r in out if r["fold"] == f]
+        assert sorted(r["feature"] for r in mine) == sorted(c.features)
+        assert any(r["selected"] for r in mine)
