@@ -30,7 +30,7 @@ def _norm(v):
     try:
         f = float(v)
         if isinstance(v, (float,)) or type(v).__name__ in ("Decimal", "float64"):
-            return None if math.isnan(f) else round(f, 6)
+            return None if math.isnan(f) else f
     except (TypeError, ValueError):
         pass
     return v
@@ -48,7 +48,8 @@ def rows_of_sql(con, sql, columns):
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
+    # Floats are rounded for ordering only; values are compared unrounded, within the tolerance.
+    return tuple((0, "") if v is None else (1, str(round(v, 6) if isinstance(v, float) else v)) for v in row)
 
 
 def assert_same(spark_df, con, sql, columns=None, tol=1e-6):
