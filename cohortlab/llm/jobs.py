@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortlab.llm import byte_bpe, quality_votes, source_mix, token_counts, token_files, url_filter
+from cohortlab.llm import (byte_bpe, hash_forest, near_dedup, quality_votes, source_mix, token_counts, token_files,
+                           url_filter)
 from cohortlab.session import checkpoint_root, work_dir
 
 
@@ -58,3 +59,13 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts and the quality verdict of every document."""
     judged = quality_votes.judge_quality(table(spark, data_dir, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and which document of each group stays."""
+    return near_dedup.find_near_copies(table(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return hash_forest.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)

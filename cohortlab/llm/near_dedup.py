@@ -182,10 +182,10 @@ def other_candidates(shared: DataFrame, joined: DataFrame, signed: DataFrame) ->
         (F.coalesce("component", "id") == F.coalesce("hub_component", "hub")).alias("main")).where("id != hub")
     sizes = rows.groupBy("key").agg(F.count_if(~F.col("main")).alias("others"), F.count_if("main").alias("mains")).where(
         "others > 1 OR others = 1 AND mains > 0")
-    blocks = lambda n: F.ceil(F.col(n) / BLOCK_ROWS).cast("int")
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("id"), F.greatest(F.when(F.col("main"), blocks("mains")).otherwise(blocks("others")), F.lit(1))).cast("int")
-    upto = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    step = lambda i, j, with_main, left: F.struct(
+    upto = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    step = lambda i, j, with_main, left: F.struct(
         F.xxhash64("key", i, j, F.lit(with_main)).alias("step"), F.lit(left).alias("left"))
     mine = F.col("own")
     steps = F.when(F.col("main"), F.transform(upto(blocks("others")), lambda i: step(i, mine, True, False))).otherwise(F.concat(

@@ -59,7 +59,7 @@ def text_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     trimmed = F.btrim(text, F.lit(SPACES))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
-    only = lambda kept: F.length(F.regexp_replace(text, f"[^{kept}]+", ""))
+    only = lambda kept: F.length(F.regexp_replace(text, f"[^{kept}]+", ""))
     parts = docs.select(F.col(id_col).cast("long").alias("doc_id"), words.alias("words"), lines.alias("lines"),
                         only("#*$%&|<>").alias("n_symbols"), only(r"\p{Lu}").alias("n_upper"))
     counts = {
