@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortlab.llm import (byte_bpe, hash_forest, near_dedup, quality_votes, source_mix, token_counts, token_files,
+from cohortlab.llm import (byte_bpe, hash_forest, language_crf, near_dedup, quality_votes, source_mix, token_counts, token_files,
                            url_filter)
 from cohortlab.session import checkpoint_root, work_dir
 
@@ -69,3 +69,15 @@ def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return hash_forest.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def learn_languages(docs: DataFrame) -> language_crf.LanguageModel | None:
+    """A language model from the documents that are not held out."""
+    return language_crf.train(docs.where(~language_crf.held_out() & F.col("doc_id").isNotNull()))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, with a mark on those that the model was not allowed to learn from."""
+    docs = table(spark, data_dir, "documents")
+    found = language_crf.identify(docs, learn_languages(docs))
+    return found.select("doc_id", language_crf.held_out().alias("held_out"), "lang_pred", "score")
