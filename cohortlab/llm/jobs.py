@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortlab.llm import (byte_bpe, hash_forest, language_crf, near_dedup, quality_votes, source_mix, token_counts, token_files,
-                           url_filter)
+from cohortlab.llm import (byte_bpe, hash_forest, language_crf, license_match, near_dedup, quality_votes, source_mix, token_counts,
+                           token_files, url_filter)
 from cohortlab.session import checkpoint_root, work_dir
 
 
@@ -81,3 +81,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     found = language_crf.identify(docs, learn_languages(docs))
     return found.select("doc_id", language_crf.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the corpus, with its place and the words in which it differs from the usual wording."""
+    return license_match.find_licenses(table(spark, data_dir, "documents"))

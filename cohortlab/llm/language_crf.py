@@ -227,6 +227,18 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
     return columns.mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel | None, least: float = 0.3, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text has a language that scores ``least`` or more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labeller = Labeller(model) if model else None
+        for batch, texts in text_slices(batches, text_col):
+            scores = labeller.texts(texts)[1] if labeller else [0.0] * len(texts)
+            yield batch.filter(pa.array([s > 0 and s >= least for s in scores], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(id_col: str = "doc_id"):
     """True for the quarter of the documents that training leaves out: CRC-32 of the id's text is 2 modulo 4."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
