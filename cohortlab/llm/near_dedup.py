@@ -117,6 +117,14 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_hash binary, keys array<long>, sketch binary")
 
 
+def similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sorted sets are similar enough for a link."""
+    if not 100 * min(len(x), len(y)) >= LEAST_PERCENT * max(len(x), len(y)) > 0:
+        return False
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= LEAST_PERCENT * (len(x) + len(y) - common)
+
+
 def links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
     b = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
@@ -127,13 +135,7 @@ def links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             right = batch.column(3).to_pylist()
             different = [*{*left, *right}]
             sets = dict(zip(different, shingle_sets(different), strict=True))
-            linked = []
-            for x, y in zip(left, right, strict=True):
-                x, y = sets[x], sets[y]
-                common = 0
-                if 100 * min(len(x), len(y)) >= LEAST_PERCENT * max(len(x), len(y)) > 0:
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(common > 0 and 100 * common >= LEAST_PERCENT * (len(x) + len(y) - common))
+            linked = [similar(sets[x], sets[y]) for x, y in zip(left, right, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return texts.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
@@ -168,12 +170,14 @@ def saved(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def other_candidates(shared: DataFrame, joined: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs of different components in one bucket, its first document aside, whose sketches are alike.
+def other_links(docs: DataFrame, shared: DataFrame, joined: DataFrame, signed: DataFrame) -> DataFrame:
+    """Links between different components in one bucket, its first document aside.
 
     Rows of the first document's component are only compared with the others.
     Large buckets are cut into blocks, and each pair of blocks is a step of its
-    own: nothing is left out, and no task holds a whole bucket.
+    own: nothing is left out, and no task holds a whole bucket.  A step compares
+    sketches, then the full sets of pairs that it is the first to meet, and
+    returns only links.
     """
     known = joined.select("id", "component")
     rows = shared.where("n > 2").join(known, "id", "left").join(
@@ -186,29 +190,34 @@ def other_candidates(shared: DataFrame, joined: DataFrame, signed: DataFrame) ->
     own = F.pmod(F.xxhash64("id"), F.greatest(F.when(F.col("main"), blocks("mains")).otherwise(blocks("others")), F.lit(1))).cast("int")
     upto = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
     step = lambda i, j, with_main, left: F.struct(
-        F.xxhash64("key", i, j, F.lit(with_main)).alias("step"), F.lit(left).alias("left"))
+        F.xxhash64("key", i, j, F.lit(with_main)).alias("step"), "key", F.lit(left).alias("left"))
     mine = F.col("own")
     steps = F.when(F.col("main"), F.transform(upto(blocks("others")), lambda i: step(i, mine, True, False))).otherwise(F.concat(
         F.transform(upto(blocks("mains")), lambda j: step(mine, j, True, True)),
         F.transform(F.sequence(mine, blocks("others") - 1), lambda j: step(mine, j, False, True)),
         F.transform(F.sequence(F.lit(0), mine), lambda i: step(i, mine, False, False))))
     dealt = rows.join(sizes, "key").withColumn("own", own).select("id", "component", F.explode(steps).alias("s")).select("s.*", "id", "component")
-    sketch = signed.select(F.col("doc_id").alias("id"), "sketch")
-    together = dealt.join(sketch, "id").select("step", "left", "id", "component", "sketch").repartition("step").sortWithinPartitions("step")
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    together = dealt.join(signed.select(F.col("doc_id").alias("id"), "sketch", "keys"), "id").join(texts, "id").select(
+        "step", "key", "left", "id", "component", "sketch", "keys", "text").repartition("step").sortWithinPartitions("step")
 
     def alike(table: pa.Table) -> pa.RecordBatch:
-        step_, left, ids, component = (table.column(i).to_numpy() for i in range(4))
-        sketch_ = np.frombuffer(b"".join(table.column(4).to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
+        step_, key, left, ids, component = (table.column(i).to_numpy() for i in range(5))
+        sketch_ = np.frombuffer(b"".join(table.column(5).to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
+        keys = table.column(6).combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
         cuts = [0, *(np.flatnonzero(np.diff(step_)) + 1).tolist(), len(step_)]
-        found = []
+        near = []
         for start, end in zip(cuts, cuts[1:], strict=False):
             other = start + np.flatnonzero(~left[start:end])
             for i in start + np.flatnonzero(left[start:end]):
                 apart = other[component[other] != component[i]]
-                near = apart[(sketch_[apart] == sketch_[i]).sum(axis=1) >= LEAST_EQUAL]
-                found.append(np.stack([np.maximum(ids[near], ids[i]), np.minimum(ids[near], ids[i])]))
-        a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                apart = apart[(sketch_[apart] == sketch_[i]).sum(axis=1) >= LEAST_EQUAL]
+                first = (keys[apart] == keys[i]).argmax(axis=1)
+                near += [(i, j) for j in apart[keys[i][first] == key[i]].tolist()]
+        used = sorted({i for pair in near for i in pair})
+        sets = dict(zip(used, shingle_sets(table.column(7).take(used).to_pylist()), strict=True)) if used else {}
+        linked = [(ids[i], ids[j]) for i, j in near if similar(sets[i], sets[j])]
+        return pa.RecordBatch.from_arrays([pa.array([max(x) for x in linked], pa.int64()), pa.array([min(x) for x in linked], pa.int64())], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -247,7 +256,7 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     stars = shared.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     near = saved(links(docs, stars), f"{path}/near")
     joined = components(near, f"{path}/joined")
-    late = saved(links(docs, other_candidates(shared, joined, with_set)), f"{path}/late")
+    late = saved(other_links(docs, shared, joined, with_set), f"{path}/late")
     if not late.isEmpty():
         joined = components(late.union(joined), f"{path}/all_joined")
     first = F.coalesce("first_id", "doc_id")
