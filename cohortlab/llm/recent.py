@@ -14,7 +14,7 @@ class RecentValues:
     bound never changes a result.
     """
 
-    def __init__(self, compute: Callable[[Sequence[str]], Iterable], max_chars: int = 3_000_000):
+    def __init__(self, compute: Callable[[Sequence[str]], Iterable], max_chars: int = 6_000_000):
         self._compute, self._max = compute, max_chars
         self._new: dict[str, object] = {}
         self._old: dict[str, object] = {}
