@@ -160,18 +160,16 @@ def shadow_vectors(long: DataFrame, positions: DataFrame, rounds: list[int], fea
 
 
 def by_boruta(df: DataFrame, features: list[str], label: str = "label", seed: int = 42, alpha: float = 0.1,
-              max_rounds: int = 200, block_size: int | None = None, id_col: str = "Sample_ID") -> DataFrame:
+              max_rounds: int = 200, block_size: int = 16, id_col: str = "Sample_ID") -> DataFrame:
     """(feature, hits, decision, selected) from Boruta rounds of class-balanced random forests.
 
     ``df`` holds one row per sample with no missing feature values.  Rounds run
-    in blocks of ``block_size`` forests fitted side by side; by default the
-    cluster's parallelism, between 8 and 32 (a larger block decides later,
-    so up to a block of rounds can follow the last decision).
+    in blocks of ``block_size`` forests fitted side by side, the same on every
+    cluster, since decisions depend on it (a larger block decides later, so up
+    to a block of rounds can follow the last decision).
     """
     spark = df.sparkSession
     schema = "feature string, hits int, decision string, selected boolean"
-    if block_size is None:
-        block_size = min(32, max(8, spark.sparkContext.defaultParallelism))
     if not features:
         return spark.createDataFrame([], schema)
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -294,7 +294,9 @@ def presence_for(presence: dict, exp_name: str, input_name: str) -> list[str]:
     """Columns with a value in one experiment's cleaned input (experiment-free inputs apply to all)."""
     if (None, input_name) in presence:
         return presence[(None, input_name)]
-    return presence.get((exp_name, input_name), [])
+    # An experiment whose label matches no row still cleans this input like the others.
+    every = [c for (_, name), cols in presence.items() if name == input_name for c in cols]
+    return presence.get((exp_name, input_name)) or list(dict.fromkeys(every))
 
 
 def resolve_choice(choice, present: list[str]) -> list[tuple[str, bool]]:

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,7 +118,11 @@ def fit_boosted(train: DataFrame, spec: FeatureSpec, params: BoostParams, pos_we
     """Fit the full pipeline on training rows with class weights."""
     w = positive_weight(train) if pos_weight is None else pos_weight
     data = with_weights(train, w)
-    return Pipeline(stages=prepare_stages(spec) + [params.classifier()]).fit(data)
+    prepared = Pipeline(stages=prepare_stages(spec)).fit(data)
+    # A tree needs a bin for each value of a categorical feature, unseen ones included.
+    categories = [len(s.labels) + 1 for s in prepared.stages if isinstance(s, StringIndexerModel)]
+    trees = params.classifier().setMaxBins(max([64, *categories])).fit(prepared.transform(data))
+    return PipelineModel(stages=[*prepared.stages, trees])
 
 
 def classifier_of(model: PipelineModel):

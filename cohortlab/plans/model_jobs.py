@@ -9,7 +9,7 @@ class-weighted by negatives / positives of the training rows.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -170,11 +170,12 @@ def tune_elastic_net(train: DataFrame, spec: MD.FeatureSpec, seed: int = SEED, k
 def logistic_elastic_net(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Elastic-net logistic model tuned by CV on the training split; scores for every sample."""
     d = site_model_data(spark, data_dir)
-    model, table, _ = tune_elastic_net(d.train, d.spec)
+    spec = replace(d.spec, flagged=[])  # missing values are filled, not flagged
+    model, table, _ = tune_elastic_net(d.train, spec)
     out = out_dir or work_dir(spark, "logistic_elastic_net")
     spark.createDataFrame(table, "l1_ratio double, inverse_strength double, mean_accuracy double") \
         .write.mode("overwrite").parquet(f"{out}/grid")
-    spark.createDataFrame(MD.coefficients(model, d.spec), "feature string, coefficient double") \
+    spark.createDataFrame(MD.coefficients(model, spec), "feature string, coefficient double") \
         .write.mode("overwrite").parquet(f"{out}/coefficients")
     return MD.score(model, d.rows, ["Sample_ID", "split", "label"])
 

@@ -2,13 +2,13 @@
 
 The sweep stores, under the shared checkpoint folder, run results partitioned
 by version and subversion, per-run fold predictions and fold results, holdout
-rows and one final model per run.  These jobs read what is stored; when
-nothing is stored yet they run the (resumable) sweep first.
+rows and one final model per run.  These jobs read what is stored for the given
+data folder and never train: without a stored sweep they say so and return no rows.
 """
 
 from __future__ import annotations
 
-import os
+import warnings
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +18,31 @@ from cohortlab.operators import models as MD
 from cohortlab.operators import reports as RP
 from cohortlab.operators import splits as SP
 from cohortlab.plans import model_jobs, study_jobs
-from cohortlab.session import checkpoint_root, work_dir
+from cohortlab.session import path_exists, store_dir, work_dir
 from cohortlab.sources import results as R
+from cohortlab.sources.tables import read_table
 
 VERSION, SUBVERSION = "v1", "s1"
 
 
-def sweep_root(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/cohortlab/experiment_sweep"
+def sweep_root(spark: SparkSession, data_dir: str) -> str:
+    return store_dir(spark, "experiment_sweep", data_dir)
 
 
 def stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run rows of the stored sweep (running the sweep first when none is stored)."""
-    root = sweep_root(spark)
-    runs = R.read_results(spark, root, VERSION, SUBVERSION)
-    if runs.limit(1).count() == 0:
-        runs = study_jobs.sweep(spark, data_dir, root)
-    return runs
+    """Run rows of the stored sweep over ``data_dir``, for the experiments that its settings still have."""
+    runs = R.read_results(spark, sweep_root(spark, data_dir), VERSION, SUBVERSION)
+    if runs.isEmpty():
+        warnings.warn(f"no runs of version {VERSION}/{SUBVERSION} are stored for {data_dir}; run experiment_sweep first", stacklevel=2)
+    return runs.join(read_table(spark, data_dir, "experiments").select("experiment").distinct(), "experiment", "left_semi")
 
 
-def _stored(spark: SparkSession, data_dir: str, sub: str) -> DataFrame:
-    stored_runs(spark, data_dir)
-    return spark.read.option("basePath", f"{sweep_root(spark)}/{sub}").parquet(f"{sweep_root(spark)}/{sub}")
+def _stored(spark: SparkSession, data_dir: str, sub: str, schema: str) -> DataFrame:
+    """A side table of the stored sweep; no rows when it is absent."""
+    path = f"{sweep_root(spark, data_dir)}/{sub}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", path).parquet(path)
 
 
 def write_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,13 +74,16 @@ def seed_summary_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def auc_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median holdout and pooled CV AUC per selector for the first experiment with stored runs."""
-    rows = _stored(spark, data_dir, "holdout_runs")
+    rows = _stored(spark, data_dir, "holdout_runs", study_jobs.HOLDOUT_SCHEMA)
     first = rows.select("experiment").orderBy("experiment").first()
-    return RP.auc_matrix(rows.where(F.col("experiment") == first[0]))
+    return RP.auc_matrix(rows.where(F.col("experiment") == (first[0] if first else None)))
+
+
+FOLD_PREDICTIONS = "experiment string, selector string, seed int, fold int, Sample_ID string, label int, score double"
 
 
 def fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, data_dir, "fold_predictions").select("experiment", "selector", "seed", "fold",
+    return _stored(spark, data_dir, "fold_predictions", FOLD_PREDICTIONS).select("experiment", "selector", "seed", "fold",
                                                                 "Sample_ID", "label", "score")
 
 
@@ -98,6 +104,8 @@ def run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored ok run: tree count, training-score spread, median-threshold accuracy, degenerate folds,
     leaf patterns, depth, child weight, training accuracy and positive importances."""
     runs = stored_runs(spark, data_dir).where("status = 'ok'").collect()
+    if not runs:
+        return spark.createDataFrame([], DEBUG_SCHEMA)
     _, cohorts = study_jobs.experiment_cohorts(spark, data_dir)
     degenerate = {(r["experiment"], r["selector"], r["seed"]): r["n"] for r in
                   RP.degenerate_folds(fold_predictions(spark, data_dir)).groupBy(*RP.RUN)
@@ -105,7 +113,7 @@ def run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     out = []
     for run in runs:
         key = (run["experiment"], run["selector"], run["seed"])
-        model = PipelineModel.load(model_jobs.run_model_path(sweep_root(spark), *key, VERSION))
+        model = PipelineModel.load(model_jobs.run_model_path(sweep_root(spark, data_dir), *key, VERSION))
         split = SP.stratified_holdout(cohorts[key[0]].rows, 0.25, key[2])
         train = split.where("split = 'train'").drop("split")
         scored = MD.score(model, train, ["label"]).checkpoint(eager=True)

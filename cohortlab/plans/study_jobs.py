@@ -11,8 +11,8 @@ under a version and subversion, so a stopped sweep resumes where it stopped.
 
 from __future__ import annotations
 
-import os
 import traceback
+import warnings
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -28,7 +28,7 @@ from cohortlab.operators import models as MD
 from cohortlab.operators import selection as S
 from cohortlab.operators import splits as SP
 from cohortlab.plans import cohort_jobs, model_jobs, site_jobs
-from cohortlab.session import checkpoint_root, work_dir
+from cohortlab.session import store_dir, work_dir
 from cohortlab.sources import results as R
 
 SEEDS = tuple(range(42, 142))
@@ -293,7 +293,7 @@ def sweep(spark: SparkSession, data_dir: str, out: str, seeds=SEEDS, budget: Stu
                             f"{out}/holdout_runs/version={version}/subversion={subversion}")
                     except Exception as exc:  # a failed run must not stop the others
                         msg = f"{type(exc).__name__}: {exc}".strip() or traceback.format_exc(limit=1)
-                        row = (e.name, name, int(seed), "boosted_trees", None, "failed", msg[:2000])
+                        row = (e.name, name, int(seed), "boosted_trees", None, "failed", msg)
                 R.append_run(spark, out, version, subversion, spark.createDataFrame([row], RUN_SCHEMA))
     return R.read_results(spark, out, version, subversion)
 
@@ -301,19 +301,18 @@ def sweep(spark: SparkSession, data_dir: str, out: str, seeds=SEEDS, budget: Stu
 def experiment_sweep(spark: SparkSession, data_dir: str, seeds=SEEDS, budget: StudyBudget | None = None,
                      out_dir: str | None = None) -> DataFrame:
     """The full sweep, stored under the shared checkpoint folder so a restart resumes it."""
-    out = out_dir or f"{checkpoint_root(spark)}/cohortlab/experiment_sweep"
+    out = out_dir or store_dir(spark, "experiment_sweep", data_dir)
     return sweep(spark, data_dir, out, seeds, budget)
 
 
 def score_new_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load a run's saved final model and score its experiment's cohort rows built without the label filter."""
-    out = out_dir or f"{checkpoint_root(spark)}/cohortlab/experiment_sweep"
+    out = out_dir or store_dir(spark, "experiment_sweep", data_dir)
     runs = R.read_results(spark, out, "v1", "s1").where("status = 'ok'").orderBy("experiment", "selector", "seed")
     run = runs.first()
     if run is None:
-        sweep(spark, data_dir, out, seeds=(42,))
-        run = R.read_results(spark, out, "v1", "s1").where("status = 'ok'").orderBy(
-            "experiment", "selector", "seed").first()
+        warnings.warn(f"no trained model is stored for {data_dir}; run experiment_sweep first", stacklevel=2)
+        return spark.createDataFrame([], "Sample_ID string, score double, predicted int")
     model = PipelineModel.load(model_jobs.run_model_path(out, run["experiment"], run["selector"], run["seed"], "v1"))
     exps = [e for e in C.load_experiments(spark, data_dir) if e.name == run["experiment"]]
     inputs = C.load_inputs(spark, data_dir)

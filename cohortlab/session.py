@@ -7,7 +7,7 @@ session without it gets a private folder of its own.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -61,7 +61,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
-    path = f"{root}/cohortlab/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root}/cohortlab/{job}/{uuid.uuid4().hex}"
+
+
+def store_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder in which results over ``data_dir`` stay from one session to the next.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, not in the one
+    that Spark makes there for each application.
+    """
+    root = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+    return f"{root}/cohortlab/{name}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)

@@ -7,16 +7,13 @@ redone, and rewriting a version and subversion replaces only that partition
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RUN_COLUMNS = ["experiment", "selector", "seed", "algorithm", "auc", "status", "error"]
-
+from cohortlab.session import path_exists
 
-def _exists(path: str) -> bool:
-    return os.path.exists(path.replace("file:", ""))
+RUN_SCHEMA = "experiment string, selector string, seed int, algorithm string, auc double, status string, error string"
+RUN_COLUMNS = ["experiment", "selector", "seed", "algorithm", "auc", "status", "error"]
 
 
 def results_path(root: str) -> str:
@@ -25,10 +22,8 @@ def results_path(root: str) -> str:
 
 def write_results(runs: DataFrame, root: str, version: str, subversion: str) -> None:
     """Replace the stored rows of one version and subversion with ``runs``; other partitions stay."""
-    spark = runs.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (runs.withColumn("version", F.lit(version)).withColumn("subversion", F.lit(subversion))
-     .write.mode("overwrite").partitionBy("version", "subversion").parquet(results_path(root)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version", "subversion").parquet(results_path(root)))
 
 
 def append_run(spark: SparkSession, root: str, version: str, subversion: str, run: DataFrame) -> None:
@@ -39,9 +34,8 @@ def append_run(spark: SparkSession, root: str, version: str, subversion: str, ru
 def read_results(spark: SparkSession, root: str, version: str, subversion: str) -> DataFrame:
     """Rows stored under one version and subversion (partition-pruned read); empty when absent."""
     part = f"{results_path(root)}/version={version}/subversion={subversion}"
-    if not _exists(part):
-        return spark.createDataFrame([], "experiment string, selector string, seed int, algorithm string, "
-                                         "auc double, status string, error string")
+    if not path_exists(spark, part):
+        return spark.createDataFrame([], RUN_SCHEMA)
     df = spark.read.parquet(results_path(root)).where(
         (F.col("version") == version) & (F.col("subversion") == subversion))
     return df.select(*RUN_COLUMNS)
@@ -53,7 +47,8 @@ def stored_runs(spark: SparkSession, root: str, version: str, subversion: str) -
 
 
 def partition_counts(spark: SparkSession, root: str) -> DataFrame:
-    if not _exists(results_path(root)):
+    if not path_exists(spark, results_path(root)):
         return spark.createDataFrame([], "version string, subversion string, n_rows bigint")
-    return spark.read.parquet(results_path(root)).groupBy("version", "subversion").agg(
+    # The schema is given, as a store may hold no file yet.
+    return spark.read.schema(f"{RUN_SCHEMA}, version string, subversion string").parquet(results_path(root)).groupBy("version", "subversion").agg(
         F.count(F.lit(1)).alias("n_rows"))

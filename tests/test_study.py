@@ -1,7 +1,5 @@
 """End-to-end study run with a small search budget: sweep, stored results and reports."""
 
-import os
-
 import pytest
 
 from cohortlab.plans import report_jobs as RJ
@@ -12,14 +10,14 @@ SMALL = SJ.StudyBudget(trials=2, max_rounds=6, patience=3)
 
 @pytest.fixture(scope="module")
 def stored(spark, sf01):
-    SJ.sweep(spark, sf01, RJ.sweep_root(spark), seeds=(42, 43), budget=SMALL, only=("quartile_extremes",))
+    SJ.sweep(spark, sf01, RJ.sweep_root(spark, sf01), seeds=(42, 43), budget=SMALL, only=("quartile_extremes",))
     return sf01
 
 
 def test_runs_are_stored_once_and_resume(spark, stored):
     runs = RJ.read_results(spark, stored).collect()
     assert len(runs) == 4 and all(r["status"] == "ok" and 0 <= r["auc"] <= 1 for r in runs)
-    again = SJ.sweep(spark, stored, RJ.sweep_root(spark), seeds=(42, 43), budget=SMALL, only=("quartile_extremes",))
+    again = SJ.sweep(spark, stored, RJ.sweep_root(spark, stored), seeds=(42, 43), budget=SMALL, only=("quartile_extremes",))
     assert again.count() == 4
 
 
@@ -41,6 +39,15 @@ def test_reports(spark, stored):
     assert len(health) == 4 and all(r["few_trees"] == (True) for r in health if r["few_trees"] is not None)
 
 
+def test_reports_do_not_train(spark, sf001):
+    """Nothing is stored for this folder, whatever other folders have."""
+    with pytest.warns(UserWarning, match="experiment_sweep"):
+        assert RJ.read_results(spark, sf001).count() == 0
+    for report in (RJ.seed_interval, RJ.compare_experiments, RJ.seed_summary_report, RJ.auc_matrix, RJ.pooled_fold_auc,
+                   RJ.degenerate_folds, RJ.model_health, RJ.model_debugging_report, SJ.score_new_samples, RJ.write_results):
+        assert report(spark, sf001).count() == 0
+
+
 def test_failed_experiment_is_recorded(spark, sf01, tmp_path):
     out = SJ.sweep(spark, sf01, str(tmp_path), seeds=(42,), budget=SMALL, only=("misnamed_label",)).collect()
     assert len(out) == 1 and out[0]["status"] == "failed" and out[0]["auc"] is None and out[0]["error"]
