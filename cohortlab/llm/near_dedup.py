@@ -125,8 +125,8 @@ def similar(x: np.ndarray, y: np.ndarray) -> bool:
     return 100 * common >= LEAST_PERCENT * (len(x) + len(y) - common)
 
 
-def links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
+def overlaps(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with the sizes of their shingle sets' intersection (``common``) and union (``total``)."""
     b = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     texts = pairs.join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(b, "b")
 
@@ -135,10 +135,12 @@ def links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             right = batch.column(3).to_pylist()
             different = [*{*left, *right}]
             sets = dict(zip(different, shingle_sets(different), strict=True))
-            linked = [similar(sets[x], sets[y]) for x, y in zip(left, right, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            common = [len(np.intersect1d(sets[x], sets[y], assume_unique=True)) for x, y in zip(left, right, strict=True)]
+            total = [len(sets[x]) + len(sets[y]) - n for x, y, n in zip(left, right, common, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.array(total, pa.int64())],
+                                             ["a", "b", "common", "total"])
 
-    return texts.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return texts.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long, common long, total long")
 
 
 def components(edges: DataFrame, path: str) -> DataFrame:
@@ -170,8 +172,29 @@ def saved(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def other_links(docs: DataFrame, shared: DataFrame, joined: DataFrame, signed: DataFrame) -> DataFrame:
-    """Links between different components in one bucket, its first document aside.
+def unsettled(shared: DataFrame, compared: DataFrame, joined: DataFrame) -> DataFrame:
+    """Rows of buckets that may hold links between components, with their ``component`` and whether it is the first document's (``main``).
+
+    One minus the similarity is a metric.  So a row of the first document's
+    component can only be linked with another row if its distance from the
+    first document falls short of the other's by no more than a link allows;
+    the rows nearer to the first document are left out.
+    """
+    component = lambda of, name: joined.select(F.col("id").alias(of), F.col("component").alias(name))
+    pairs = compared.select(F.col("a").alias("id"), F.col("b").alias("hub"), (1 - F.col("common") / F.col("total")).alias("distance")).join(
+        component("id", "own_component"), "id", "left").join(component("hub", "hub_component"), "hub", "left").select(
+        "id", "hub", "distance", F.coalesce("own_component", "id").alias("component"),
+        (F.coalesce("own_component", "id") == F.coalesce("hub_component", "hub")).alias("main"))
+    shared = shared.where("n > 2").select("key", "id", "hub")
+    others = shared.join(pairs.where("NOT main"), ["id", "hub"])
+    nearest = others.groupBy("key").agg(F.min("distance").alias("nearest"))
+    reach = 1 - LEAST_PERCENT / 100 + 1e-9  # a little more, for rounding
+    mains = shared.join(nearest, "key").join(pairs.where("main"), ["id", "hub"]).where(F.col("distance") >= F.col("nearest") - reach)
+    return others.select("key", "id", "component", "main").unionByName(mains.select("key", "id", "component", "main"))
+
+
+def other_links(docs: DataFrame, rows: DataFrame, signed: DataFrame) -> DataFrame:
+    """Links between different components in one bucket, its first document aside; ``rows`` as from ``unsettled``.
 
     Rows of the first document's component are only compared with the others.
     Large buckets are cut into blocks, and each pair of blocks is a step of its
@@ -179,13 +202,10 @@ def other_links(docs: DataFrame, shared: DataFrame, joined: DataFrame, signed: D
     sketches, then the full sets of pairs that it is the first to meet, and
     returns only links.
     """
-    known = joined.select("id", "component")
-    rows = shared.where("n > 2").join(known, "id", "left").join(
-        known.select(F.col("id").alias("hub"), F.col("component").alias("hub_component")), "hub", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component"),
-        (F.coalesce("component", "id") == F.coalesce("hub_component", "hub")).alias("main")).where("id != hub")
-    sizes = rows.groupBy("key").agg(F.count_if(~F.col("main")).alias("others"), F.count_if("main").alias("mains")).where(
-        "others > 1 OR others = 1 AND mains > 0")
+    other = F.when(~F.col("main"), F.col("component"))
+    sizes = rows.groupBy("key").agg(
+        F.count_if(~F.col("main")).alias("others"), F.count_if("main").alias("mains"),
+        (F.min(other) != F.max(other)).alias("mixed")).where("mixed OR mains > 0").drop("mixed")
     blocks = lambda n: F.ceil(F.col(n) / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("id"), F.greatest(F.when(F.col("main"), blocks("mains")).otherwise(blocks("others")), F.lit(1))).cast("int")
     upto = lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
@@ -250,13 +270,14 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # Of documents with the same set only the first goes on.
     same = saved(with_set.groupBy("set_hash").agg(F.min("doc_id").alias("first_id")), f"{path}/same")
     firsts = with_set.join(same, (with_set["set_hash"] == same["set_hash"]) & (with_set["doc_id"] == same["first_id"])).select("doc_id", "keys")
-    rows = firsts.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
-    buckets = rows.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    shared = saved(rows.join(buckets, "key"), f"{path}/shared")
+    banded = firsts.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
+    buckets = banded.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    shared = saved(banded.join(buckets, "key"), f"{path}/shared")
     stars = shared.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    near = saved(links(docs, stars), f"{path}/near")
-    joined = components(near, f"{path}/joined")
-    late = saved(other_links(docs, shared, joined, with_set), f"{path}/late")
+    compared = saved(overlaps(docs, stars), f"{path}/compared")
+    joined = components(compared.where(100 * F.col("common") >= LEAST_PERCENT * F.col("total")).select("a", "b"), f"{path}/joined")
+    rows = saved(unsettled(shared, compared, joined), f"{path}/unsettled")
+    late = saved(other_links(docs, rows, with_set), f"{path}/late")
     if not late.isEmpty():
         joined = components(late.union(joined), f"{path}/all_joined")
     first = F.coalesce("first_id", "doc_id")
