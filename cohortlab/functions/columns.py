@@ -1,4 +1,4 @@
-"""Native column expressions: missing values, sample-id tags, safe arithmetic."""
+"""Native column expressions: missing values, sample-id tags, numeric text."""
 
 from __future__ import annotations
 
@@ -18,6 +18,9 @@ MISSING_TOKENS = (
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# White space around a cell's text.
+WHITE_SPACE = " \t\n\r\f\v"
+
 # A decimal number, optionally signed, with optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -39,26 +42,16 @@ def extract_cycle(c: Column) -> Column:
 
 def missing_token_to_null(c: Column) -> Column:
     """Null when the trimmed text is empty or a missing-value token, else the text unchanged."""
-    trimmed = F.trim(c)
+    trimmed = F.trim(c, F.lit(WHITE_SPACE))
     return F.when((trimmed == "") | trimmed.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
 def text_to_double(c: Column) -> Column:
     """Numeric text (after trimming) as double; anything else null."""
-    trimmed = F.trim(c)
+    trimmed = F.trim(c, F.lit(WHITE_SPACE))
     return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    """num / den, null when den is zero or null (ANSI-safe)."""
-    return F.try_divide(num, den)
-
-
-def all_null(cols: list[str]) -> Column:
-    """True when every listed column is null."""
-    return count_non_null(cols) == 0
-
-
 def count_non_null(cols: list[str]) -> Column:
     """How many of the listed columns hold a value."""
     if not cols:

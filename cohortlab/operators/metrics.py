@@ -111,11 +111,6 @@ def _ap_expr():
     return F.sum(F.col("pos").cast("double") * prec)
 
 
-def class_totals(df: DataFrame, keys: list[str], label: str = "label") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count_if(F.col(label) == 1).cast("long").alias("positives"),
-                                 F.count_if(F.col(label) != 1).cast("long").alias("negatives"))
-
-
 def roc_auc(df: DataFrame, keys: list[str], label: str = "label", score: str = "score",
             probabilities: bool = False) -> DataFrame:
     """Trapezoidal ROC AUC per group: P(score+ > score-) with ties counted one half; null with one class."""

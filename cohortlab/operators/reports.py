@@ -56,6 +56,18 @@ def pooled_fold_auc(predictions: DataFrame) -> DataFrame:
     return n.join(auc, RUN).select(*RUN, "n", "folds", "auc")
 
 
+def holdout_curves(predictions: DataFrame) -> DataFrame:
+    """ROC (``x`` false, ``y`` true positive rate) and precision-recall curves (``x`` recall, ``y`` precision) of each run.
+
+    Runs whose predictions lack a class give no rows.
+    """
+    classes = predictions.groupBy(*RUN).agg(F.min("label").alias("lowest"), F.max("label").alias("highest")).where("lowest < highest")
+    both = predictions.join(classes, RUN, "left_semi")
+    point = lambda curve, x, y: [*RUN, F.lit(curve).alias("curve"), "point", "threshold", F.col(x).alias("x"), F.col(y).alias("y")]
+    return M.roc_curve(both, RUN, probabilities=True).select(point("roc", "fpr", "tpr")).unionByName(
+        M.pr_curve(both, RUN, probabilities=True).select(point("pr", "recall", "precision")))
+
+
 def degenerate_folds(predictions: DataFrame) -> DataFrame:
     """Predicted and actual class totals per run and fold; degenerate when class 0 is never predicted."""
     p = (F.col("score") > 0.5).cast("int")

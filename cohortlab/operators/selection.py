@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators.stats import keep_all_or_top_fifth, to_long
 
-# The selector names an experiment may list (None means "no selection").
-SELECTOR_NAMES = ("variable_features", "absolute_PCA", "boruta_rf", "smv_rfe", "mrmr", "ElasticNet")
-
 
 def _rank_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)

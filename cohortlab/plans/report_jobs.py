@@ -74,7 +74,7 @@ def seed_summary_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def auc_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median holdout and pooled CV AUC per selector for the first experiment with stored runs."""
-    rows = _stored(spark, data_dir, "holdout_runs", study_jobs.HOLDOUT_SCHEMA)
+    rows = _stored(spark, data_dir, f"holdout_runs/version={VERSION}/subversion={SUBVERSION}", study_jobs.HOLDOUT_SCHEMA)
     first = rows.select("experiment").orderBy("experiment").first()
     return RP.auc_matrix(rows.where(F.col("experiment") == (first[0] if first else None)))
 
@@ -83,10 +83,20 @@ FOLD_PREDICTIONS = "experiment string, selector string, seed int, fold int, Samp
 
 
 def fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, data_dir, "fold_predictions", FOLD_PREDICTIONS).select("experiment", "selector", "seed", "fold",
+    return _stored(spark, data_dir, f"fold_predictions/version={VERSION}", FOLD_PREDICTIONS).select("experiment", "selector", "seed", "fold",
                                                                 "Sample_ID", "label", "score")
 
 
+HOLDOUT_PREDICTIONS = "experiment string, selector string, seed int, Sample_ID string, label int, score double"
+
+
+def holdout_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC and precision-recall curves of every successful run's holdout predictions."""
+    scored = _stored(spark, data_dir, f"holdout_predictions/version={VERSION}", HOLDOUT_PREDICTIONS)
+    done = stored_runs(spark, data_dir).where("status = 'ok'").select(*RP.RUN).distinct()
+    return RP.holdout_curves(scored.join(done, RP.RUN, "left_semi"))
+
+
 def pooled_fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.pooled_fold_auc(fold_predictions(spark, data_dir))
 

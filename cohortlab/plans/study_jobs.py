@@ -156,6 +156,13 @@ def nested_cv(cohort: Cohort, train: DataFrame, selector: str | None, seed: int,
     return NestedResult(out, fold_rows, curves)
 
 
+def fold_metrics(predictions: DataFrame) -> dict[str, DataFrame]:
+    """Metrics, class report and confusion matrix of each outer fold's held-out predictions."""
+    keys, predicted = ["seed", "fold"], predictions.withColumn("predicted", M.threshold(F.col("score")))
+    return {"fold_metrics": M.evaluate(predictions, keys), "fold_class_report": M.class_report(predicted, keys),
+            "fold_confusion_matrix": M.confusion_matrix(predicted, keys)}
+
+
 FOLD_SCHEMA = "fold int, parameter string, value double, text_value string, best_round int"
 
 
@@ -184,11 +191,11 @@ def holdout_evaluation_run(cohort: Cohort, selector: str | None, seed: int, budg
     scored = MD.score(final, test, ["Sample_ID", "label"]).checkpoint(eager=True)
     run_keys = {"experiment": cohort.name, "selector": sel, "seed": int(seed)}
     scored.select(*[F.lit(v).alias(k) for k, v in run_keys.items()], "Sample_ID", "label", "score") \
-        .write.mode("overwrite").parquet(f"{out}/holdout_predictions/experiment={cohort.name}/selector={sel}/seed={seed}")
+        .write.mode("overwrite").parquet(f"{out}/holdout_predictions/version={version}/experiment={cohort.name}/selector={sel}/seed={seed}")
     nested.predictions.select(*[F.lit(v).alias(k) for k, v in run_keys.items() if k != "seed"], "*") \
-        .write.mode("overwrite").parquet(f"{out}/fold_predictions/experiment={cohort.name}/selector={sel}/seed={seed}")
+        .write.mode("overwrite").parquet(f"{out}/fold_predictions/version={version}/experiment={cohort.name}/selector={sel}/seed={seed}")
     spark.createDataFrame(nested.fold_results, FOLD_SCHEMA) \
-        .write.mode("overwrite").parquet(f"{out}/fold_results/experiment={cohort.name}/selector={sel}/seed={seed}")
+        .write.mode("overwrite").parquet(f"{out}/fold_results/version={version}/experiment={cohort.name}/selector={sel}/seed={seed}")
     ev = M.evaluate(scored.withColumn("_k", F.lit(1)), ["_k"]).first()
     pooled = M.roc_auc(nested.predictions.withColumn("_k", F.lit(1)), ["_k"], probabilities=True).first()
     return {**run_keys, "n_holdout": int(ev["n"]), "n_positive": int(ev["positives"]), "holdout_auc": ev["roc_auc"],
@@ -228,6 +235,8 @@ def nested_cv_job(spark: SparkSession, data_dir: str, budget: StudyBudget | None
     res = nested_cv(c, train, e.selectors[0], 42, budget, f"{out}/_work")
     spark.createDataFrame(res.fold_results, FOLD_SCHEMA).write.mode("overwrite").parquet(f"{out}/fold_results")
     res.curves.write.mode("overwrite").parquet(f"{out}/learning_curves")
+    for name, table in fold_metrics(res.predictions).items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
     return res.predictions
 
 
@@ -289,8 +298,8 @@ def sweep(spark: SparkSession, data_dir: str, out: str, seeds=SEEDS, budget: Stu
                         r = holdout_evaluation_run(c, sel, seed, budget, out, version)
                         row = (e.name, name, int(seed), "boosted_trees", r["holdout_auc"], "ok", None)
                         spark.createDataFrame([tuple(r[k.split()[0]] for k in HOLDOUT_SCHEMA.split(", "))],
-                                              HOLDOUT_SCHEMA).coalesce(1).write.mode("append").parquet(
-                            f"{out}/holdout_runs/version={version}/subversion={subversion}")
+                                              HOLDOUT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(  # a run that starts again replaces its row
+                            f"{out}/holdout_runs/version={version}/subversion={subversion}/experiment={e.name}/selector={name}/seed={seed}")
                     except Exception as exc:  # a failed run must not stop the others
                         msg = f"{type(exc).__name__}: {exc}".strip() or traceback.format_exc(limit=1)
                         row = (e.name, name, int(seed), "boosted_trees", None, "failed", msg)

@@ -150,12 +150,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     raise KeyError(f"unknown study table {name!r}")
 
 
-def feature_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
-    """Numeric columns of ``df`` other than ``exclude``, in table order."""
-    return [f.name for f in df.schema.fields
-            if isinstance(f.dataType, T.NumericType) and f.name not in exclude]
-
-
 # Widest text row the readers accept: feature-major matrices have one column per sample.
 MAX_TEXT_COLUMNS = 1_000_000
 

@@ -1,6 +1,10 @@
 import pytest
 
+from cohortlab.functions.columns import missing_token_to_null, text_to_double
 from cohortlab.operators import reports as RP
+from cohortlab.plans import baseline_jobs as BJ
+from cohortlab.plans import study_jobs as SJ
+from tests.oracle import assert_same, duck
 
 
 def _runs(spark):
@@ -42,3 +46,39 @@ def test_health_flags_nulls(spark):
     r = {x["selector"]: x for x in RP.health_flags(s).collect()}
     assert r["none"]["shallow"] and not r["none"]["weak_fit"] and r["none"]["any_flag"]
     assert r["x"]["shallow"] is None and r["x"]["weak_fit"] and r["x"]["few_patterns"]
+
+
+def test_holdout_curves_give_the_metrics_of_each_run(spark):
+    scores = [(1, 0.9), (0, 0.8), (1, 0.8), (1, 0.4), (0, 0.3), (0, 0.3), (0, 0.1)]
+    rows = [("e", "none", 42, y, s) for y, s in scores] + [("e", "none", 43, 1, 0.5)]
+    curves = RP.holdout_curves(spark.createDataFrame(rows, "experiment string, selector string, seed int, label int, score double")).collect()
+    assert {r["seed"] for r in curves} == {42}
+    roc, pr = ([(r["x"], r["y"]) for r in sorted(curves, key=lambda r: r["point"]) if r["curve"] == c] for c in ("roc", "pr"))
+    pairs = [(a > b) + (a == b) / 2 for y, a in scores if y for z, b in scores if not z]
+    assert roc[0] == (0, 0) and roc[-1] == (1, 1)
+    assert sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(roc, roc[1:])) == pytest.approx(sum(pairs) / len(pairs))
+    assert pr[0][0] == 1 and pr[-1] == (0, 1)
+    assert sum((a[0] - b[0]) * a[1] for a, b in zip(pr, pr[1:])) == pytest.approx((1 + 2 / 3 + 3 / 4) / 3)
+
+
+def test_metrics_of_each_fold(spark):
+    rows = [(42, 1, 1, 0.9), (42, 1, 0, 0.7), (42, 1, 0, 0.1), (42, 2, 1, 0.2), (42, 2, 0, 0.1)]
+    tables = SJ.fold_metrics(spark.createDataFrame(rows, "seed int, fold int, label int, score double"))
+    metrics = {r["fold"]: r for r in tables["fold_metrics"].collect()}
+    assert metrics[1]["accuracy"] == pytest.approx(2 / 3) and metrics[2]["roc_auc"] == 1
+    cells = {(r["fold"], r["label"], r["predicted"]): r["n"] for r in tables["fold_confusion_matrix"].collect()}
+    assert cells == {(1, 0, 0): 1, (1, 0, 1): 1, (1, 1, 0): 0, (1, 1, 1): 1, (2, 0, 0): 1, (2, 0, 1): 0, (2, 1, 0): 1, (2, 1, 1): 0}
+    recall = {(r["fold"], r["class_name"]): r["recall"] for r in tables["fold_class_report"].collect()}
+    assert recall[1, "1"] == 1 and recall[2, "1"] == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_measurement_auc_equals_all_pairs(spark, data_root, folder):
+    assert_same(BJ.feature_auc(spark, f"{data_root}/{folder}"), duck(f"{data_root}/{folder}"), BJ.FEATURE_AUC_SQL)
+
+
+def test_missing_tokens_between_any_white_space(spark):
+    """Made-up cells with tabs and line ends around them."""
+    cells = spark.createDataFrame([("\tNA\n",), ("\t \r\n",), ("\t4.5 ",), ("NAN",)], "c string")
+    got = cells.select(missing_token_to_null(cells["c"]), text_to_double(cells["c"])).collect()
+    assert [tuple(r) for r in got] == [(None, None), (None, None), ("\t4.5 ", 4.5), ("NAN", None)]

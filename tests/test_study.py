@@ -33,6 +33,8 @@ def test_reports(spark, stored):
     assert RJ.seed_interval(spark, stored).count() == 2
     assert RJ.seed_summary_report(spark, stored).where("rank = 1").count() == 1
     assert RJ.degenerate_folds(spark, stored).count() == 12
+    curves = RJ.holdout_curves(spark, stored)
+    assert curves.where("curve = 'roc' AND x = 1 AND y = 1").count() == 4 and curves.where("curve = 'pr' AND x = 0").count() == 4
     pooled = RJ.pooled_fold_auc(spark, stored).collect()
     assert len(pooled) == 4 and all(r["folds"] == 3 for r in pooled)
     health = RJ.model_health(spark, stored).collect()
@@ -43,7 +45,7 @@ def test_reports_do_not_train(spark, sf001):
     """Nothing is stored for this folder, whatever other folders have."""
     with pytest.warns(UserWarning, match="experiment_sweep"):
         assert RJ.read_results(spark, sf001).count() == 0
-    for report in (RJ.seed_interval, RJ.compare_experiments, RJ.seed_summary_report, RJ.auc_matrix, RJ.pooled_fold_auc,
+    for report in (RJ.seed_interval, RJ.compare_experiments, RJ.seed_summary_report, RJ.auc_matrix, RJ.holdout_curves, RJ.pooled_fold_auc,
                    RJ.degenerate_folds, RJ.model_health, RJ.model_debugging_report, SJ.score_new_samples, RJ.write_results):
         assert report(spark, sf001).count() == 0
 
