@@ -3,9 +3,9 @@
 A passage that repeats a notice compresses much better when the compressor
 knows the notice already.  Passages around words such as "license" are
 compressed alone and with the wording of each notice as raw dictionary.  The
-notices that save most are compared with the passage word by word, and those
-whose wording differs by little, and never in a number, are reported with the
-exact differences.
+savings order the notices; each is compared with the passage word by word, and
+those whose wording differs by little, and never in a number, are reported with
+the exact differences.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ NOTICES = {
 }
 CUE = r"(?i)licen[cs]e|permission is hereby|redistribution and use|public domain"
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
-#: Notices that are compared word by word with a passage, and the share of a notice's words that may be missing or added.
-COMPARED, MOST_DIFFERENT = 4, 0.15
+#: The share of a notice's words that may be missing or added.
+MOST_DIFFERENT = 0.15
 
 
 class NoticeFinder:
@@ -95,8 +95,8 @@ class NoticeFinder:
             low = max(0, at - self._around)
             words = [text[a:b].lower() for a, b in spans[low:at + self._around]]
             places = []
-            for saved, name in self.ranked(" ".join(words))[:COMPARED]:
-                if saved > 0 and (place := self.compare(name, words)) and place[0] <= at - low < place[1]:
+            for saved, name in self.ranked(" ".join(words)):
+                if (place := self.compare(name, words)) and place[0] <= at - low < place[1]:
                     start, end, missing, added = place
                     places.append((len(missing) + len(added), start - end, name, {
                         "license": name, "start": spans[low + start][0], "end": spans[low + end - 1][1], "saved": saved,

@@ -147,6 +147,15 @@ def test_license_notices_and_their_differences(spark):
     assert rows[0][1][first.start:first.end] == "Licensed under the Apache License, Version 2.0"
 
 
+def test_different_notices_side_by_side():
+    """Made-up texts under two licenses, one of which is worded like those of its whole family."""
+    finder = license_match.NoticeFinder(license_match.NOTICES)
+    gnu = "This work is licensed under the GNU General Public License, version 3"
+    for other, name in (("Released under the MIT License", "MIT"), ("Licensed under CC BY 4.0", "CC-BY-4.0")):
+        assert [x["license"] for x in finder.find(f"{gnu}. {other}.")] == ["GPL-3.0", name]
+        assert [x["license"] for x in finder.find(f"{other}. {gnu}.")] == [name, "GPL-3.0"]
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     assert near_dedup.find_near_copies(none).count() == 0
