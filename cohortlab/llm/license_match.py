@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
-from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -46,6 +46,11 @@ WORD = re.compile(r"\w+(?:[.-]\w+)*")
 MOST_DIFFERENT = 0.15
 
 
+def costs(words: list[str]) -> list[int]:
+    """Differences that the words before each place count for; a number counts for more than any notice may have."""
+    return [0, *accumulate(1000 if any(c.isdigit() for c in w) else 1 for w in words)]
+
+
 class NoticeFinder:
     def __init__(self, notices: Mapping[str, str]):
         self._words = {name: [w.lower() for w in WORD.findall(text)] for name, text in notices.items()}
@@ -62,48 +67,68 @@ class NoticeFinder:
         alone = len(self._alone.compress(raw))
         return sorted(((alone - len(c.compress(raw))) / alone, name) for name, c in self._given.items())[::-1]
 
-    def compare(self, name: str, words: list[str]) -> tuple[int, int, list[str], list[str]] | None:
-        """Where the notice lies in the words (start and end), its words that are missing there, and words added."""
-        notice = self._words[name]
-        core = SequenceMatcher(None, notice, words, autojunk=False).find_longest_match()
-        if not core.size:
+    def compare(self, name: str, words: list[str], cue: int) -> tuple[int, int, list[str], list[str]] | None:
+        """The notice's place around word ``cue`` with the fewest differences, if they are few enough.
+
+        Where it starts and ends in the words, its words that are missing there, and words added.
+        """
+        notice, slack = self._words[name], int(MOST_DIFFERENT * len(self._words[name]))
+        if len(set(notice).difference(words)) > slack:
+            return None
+        missing, added = costs(notice), costs(words)
+        # Chains of equal words, each with its last pair of words, differences, pairs (negative), start and the chain before.
+        chains: list[tuple[int, int, int, int, int, int]] = []
+        for j, word in enumerate(words):
+            for i in (i for i, w in enumerate(notice) if w == word):
+                ways = [(missing[i], -1, j, -1)] if j <= cue else []
+                for k in range(len(chains) - 1, -1, -1):
+                    last_i, last_j, different, pairs, start, _ = chains[k]
+                    if added[j] - added[last_j + 1] > slack:
+                        break
+                    if last_i < i and last_j < j:
+                        gap = missing[i] - missing[last_i + 1] + added[j] - added[last_j + 1]
+                        ways.append((different + gap, pairs - 1, start, k))
+                if ways and (best := min(ways))[0] <= slack:
+                    chains.append((i, j, *best))
+        ends = [(different + missing[-1] - missing[i + 1], pairs, start, k)
+                for k, (i, j, different, pairs, start, _) in enumerate(chains) if j >= cue]
+        if not ends or min(ends)[0] > slack:
             return None
-        slack = int(MOST_DIFFERENT * len(notice))
-        first = max(0, core.b - core.a - slack)
-        near = words[first:core.b - core.a + len(notice) + slack]
-        same = [m for m in SequenceMatcher(None, notice, near, autojunk=False).get_matching_blocks() if m.size]
-        start, end = same[0].b, same[-1].b + same[-1].size
-        in_notice, in_text = ({i + k for i, k in ((m[side], k) for m in same for k in range(m.size))} for side in (0, 1))
-        missing = [w for i, w in enumerate(notice) if i not in in_notice]
-        added = [near[i] for i in range(start, end) if i not in in_text]
-        numbers = any(c.isdigit() for w in missing + added for c in w)
-        return None if numbers or len(missing) + len(added) > slack else (first + start, first + end, missing, added)
+        _, _, start, k = min(ends)
+        end, in_notice, in_text = chains[k][1] + 1, set(), set()
+        while k >= 0:
+            in_notice.add(chains[k][0])
+            in_text.add(chains[k][1])
+            k = chains[k][5]
+        return (start, end, [w for i, w in enumerate(notice) if i not in in_notice],
+                [words[j] for j in range(start, end) if j not in in_text])
 
     def find(self, text: str) -> list[dict]:
         """The notices of a text, in its order.
 
-        Each cue outside the notice before it gives the notice around it with
+        Each cue behind the notice before it gives the notice around it with
         the fewest differences, of these the longest.
         """
         spans = [m.span() for m in WORD.finditer(text)]
-        found, at, covered = [], 0, 0
+        found, at, free, covered = [], 0, 0, 0
         for cue in re.finditer(CUE, text):
             if cue.start() < covered:
                 continue
             while spans[at][1] <= cue.start():
                 at += 1
-            low = max(0, at - self._around)
+            low = max(free, at - self._around)
             words = [text[a:b].lower() for a, b in spans[low:at + self._around]]
             places = []
             for saved, name in self.ranked(" ".join(words)):
-                if (place := self.compare(name, words)) and place[0] <= at - low < place[1]:
+                if place := self.compare(name, words, at - low):
                     start, end, missing, added = place
-                    places.append((len(missing) + len(added), start - end, name, {
+                    places.append((len(missing) + len(added), start - end, name, low + end, {
                         "license": name, "start": spans[low + start][0], "end": spans[low + end - 1][1], "saved": saved,
                         "missing": missing, "added": added}))
             if places:
-                found.append(min(places, key=lambda p: p[:3])[3])
-                covered = found[-1]["end"]
+                *_, free, notice = min(places, key=lambda p: p[:3])
+                found.append(notice)
+                covered = notice["end"]
         return found
 
 

@@ -156,6 +156,15 @@ def test_different_notices_side_by_side():
         assert [x["license"] for x in finder.find(f"{other}. {gnu}.")] == [name, "GPL-3.0"]
 
 
+def test_the_same_notice_twice():
+    """A made-up list of components under one license, and a changed notice before an exact one."""
+    finder = license_match.NoticeFinder(license_match.NOTICES)
+    text = "parser: Released under the MIT License. lexer: Released under the MIT License. printer: Released under the MIT License."
+    assert [(x["license"], x["start"]) for x in finder.find(text)] == [("MIT", m.start()) for m in re.finditer("Released", text)]
+    text = "A: licensed under the known Apache License, Version 2.0. B: licensed under the Apache License, Version 2.0."
+    assert [(x["start"], x["added"]) for x in finder.find(text)] == [(3, ["known"]), (60, [])]
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     assert near_dedup.find_near_copies(none).count() == 0
