@@ -1,17 +1,16 @@
-"""License notices found by conditional compression.
-
-A passage that repeats a notice compresses much better when the compressor
-knows the notice already.  Passages around words such as "license" are
-compressed alone and with the wording of each notice as raw dictionary.  The
-savings order the notices; each is compared with the passage word by word, and
-those whose wording differs by little, and never in a number, are reported with
-the exact differences.
+"""License notices found word by word and weighed by conditional compression.
+
+Passages around words such as "license" are compared with every known wording.
+Those that differ by little, and never in a number or in a word that tells
+licenses apart, are reported with the exact differences.  A passage that repeats
+a notice compresses much better when the compressor knows the notice already:
+what the wording saves as raw dictionary decides between equal candidates.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 from itertools import accumulate
 
@@ -20,61 +19,64 @@ import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from cohortlab.llm.arrow import text_slices
+from cohortlab.llm.license_notices import NOTICES
 
-#: Usual wordings of license notices, by SPDX identifier and form.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "Apache-1.1": "Licensed under the Apache Software License, Version 1.1",
-    "MIT": "Released under the MIT License",
-    "MIT/grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-                 "documentation files, to deal in the Software without restriction",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3",
-    "BSD/grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-                 "the following conditions are met",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "Unlicense": "This is free and unencumbered software released into the public domain",
-}
-CUE = r"(?i)licen[cs]e|permission is hereby|redistribution and use|public domain"
+#: One of these is part of every notice.
+CUE = (r"(?i)licen[cs]e|permission|redistribution|public\W+domain|creative\W*commons|\bcc(?:0|\W+by)|gpl|gfdl|apache"
+       r"|[em]u?pl\W*v?\d")
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 #: The share of a notice's words that may be missing or added.
 MOST_DIFFERENT = 0.15
+#: Words that tell licenses apart and so, like numbers, are never missing or added.
+TELLING = {"apache", "mozilla", "eclipse", "mit", "bsd", "gnu", "lesser", "library", "affero", "organization",
+           "noncommercial", "sharealike", "noderivatives", "noderivs"}
+#: A version right behind a license's name.
+VERSION = re.compile(r"(?i)[\s,(-]*(?:version|v\.?)?\s*\d")
+
+
+def word_list(text: str) -> list[str]:
+    return [plain(w) for w in WORD.findall(text)]
+
+
+def plain(word: str) -> str:
+    """The word in lower case and American spelling."""
+    return word.lower().replace("licence", "license")
 
 
 def costs(words: list[str]) -> list[int]:
-    """Differences that the words before each place count for; a number counts for more than any notice may have."""
-    return [0, *accumulate(1000 if any(c.isdigit() for c in w) else 1 for w in words)]
+    """Differences that the words before each place count for; a number or telling word counts for more than any notice may have."""
+    return [0, *accumulate(1000 if w in TELLING or any(c.isdigit() for c in w) else 1 for w in words)]
 
 
 class NoticeFinder:
-    def __init__(self, notices: Mapping[str, str]):
-        self._words = {name: [w.lower() for w in WORD.findall(text)] for name, text in notices.items()}
-        self._around = max(map(len, self._words.values()), default=0)
-        plain = {name: " ".join(words).encode() for name, words in self._words.items()}
+    def __init__(self, notices: Mapping[str, str | Iterable[str]]):
+        wordings = {(name, tuple(word_list(text))) for name, texts in notices.items() for text in ([texts] if isinstance(texts, str) else texts)}
+        #: Each wording with its license, its different words and the number of differences that it may have.
+        self._notices = [(name, words, frozenset(words), int(MOST_DIFFERENT * len(words))) for name, words in sorted(wordings) if words]
+        self._around = max((len(words) + slack for _, words, _, slack in self._notices), default=0)
+        #: Licenses that have versions: their name alone does not stand for a version that is not known.
+        self._versioned = {m[1] for name in notices if (m := re.fullmatch(r"(.+)-\d+(?:\.\d+)*", name))}
         self._alone = zstandard.ZstdCompressor(level=3)
-        self._given = {name: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in plain.items() if len(text) >= 8}
-        self.ranked = lru_cache(maxsize=10_000)(self._ranked)
+        self._given = lru_cache(maxsize=100)(self._compressor)
+
+    def _compressor(self, notice: tuple[str, ...]) -> zstandard.ZstdCompressor:
+        text = " ".join(notice).encode()
+        if len(text) < 8:  # too short for a dictionary
+            return self._alone
+        return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
-    def _ranked(self, passage: str) -> list[tuple[float, str]]:
-        """The bytes that each notice saves on the passage, as a share of the passage's size; largest first."""
-        raw = passage.encode()
+    def saved(self, notice: tuple[str, ...], passage: list[str]) -> float:
+        """The bytes that the notice saves on the passage, as a share of the passage's size."""
+        raw = " ".join(passage).encode()
         alone = len(self._alone.compress(raw))
-        return sorted(((alone - len(c.compress(raw))) / alone, name) for name, c in self._given.items())[::-1]
+        return (alone - len(self._given(notice).compress(raw))) / alone
 
-    def compare(self, name: str, words: list[str], cue: int) -> tuple[int, int, list[str], list[str]] | None:
-        """The notice's place around word ``cue`` with the fewest differences, if they are few enough.
+    @staticmethod
+    def compare(notice: tuple[str, ...], slack: int, words: list[str], cue: int) -> tuple[int, int, list[str], list[str]] | None:
+        """The notice's place around word ``cue`` with the fewest differences, at most ``slack``.
 
         Where it starts and ends in the words, its words that are missing there, and words added.
         """
-        notice, slack = self._words[name], int(MOST_DIFFERENT * len(self._words[name]))
-        if len(set(notice).difference(words)) > slack:
-            return None
         missing, added = costs(notice), costs(words)
         # Chains of equal words, each with its last pair of words, differences, pairs (negative), start and the chain before.
         chains: list[tuple[int, int, int, int, int, int]] = []
@@ -106,8 +108,9 @@ class NoticeFinder:
     def find(self, text: str) -> list[dict]:
         """The notices of a text, in its order.
 
-        Each cue behind the notice before it gives the notice around it with
-        the fewest differences, of these the longest.
+        Each cue behind the notice before it gives the notice around it that
+        has most words in common with the text, of these the one with the fewest
+        differences, then the one that saves most bytes.
         """
         spans = [m.span() for m in WORD.finditer(text)]
         found, at, free, covered = [], 0, 0, 0
@@ -117,22 +120,26 @@ class NoticeFinder:
             while spans[at][1] <= cue.start():
                 at += 1
             low = max(free, at - self._around)
-            words = [text[a:b].lower() for a, b in spans[low:at + self._around]]
-            places = []
-            for saved, name in self.ranked(" ".join(words)):
-                if place := self.compare(name, words, at - low):
-                    start, end, missing, added = place
-                    places.append((len(missing) + len(added), start - end, name, low + end, {
-                        "license": name, "start": spans[low + start][0], "end": spans[low + end - 1][1], "saved": saved,
-                        "missing": missing, "added": added}))
+            words = [plain(text[a:b]) for a, b in spans[low:at + self._around]]
+            there, places = set(words), []
+            for name, notice, different, slack in self._notices:
+                if len(different - there) > slack or not (place := self.compare(notice, slack, words, at - low)):
+                    continue
+                start, end, missing, added = place
+                last = spans[low + end - 1][1]
+                if name in self._versioned and VERSION.match(text, last):
+                    continue
+                saved = self.saved(notice, words[max(0, at - low - len(notice)):at - low + len(notice)])
+                places.append((len(missing) - len(notice), len(missing) + len(added), -saved, name, low + end, {
+                    "license": name, "start": spans[low + start][0], "end": last, "saved": saved, "missing": missing, "added": added}))
             if places:
-                *_, free, notice = min(places, key=lambda p: p[:3])
+                *_, free, notice = min(places, key=lambda p: p[:4])
                 found.append(notice)
                 covered = notice["end"]
         return found
 
 
-def find_licenses(docs: DataFrame, notices: Mapping[str, str] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, notices: Mapping[str, str | Iterable[str]] | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each license notice in each whole text.
 
     ``doc_id``, ``license``, ``start`` and ``end`` in characters, ``saved`` (the

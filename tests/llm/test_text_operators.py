@@ -5,6 +5,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -136,6 +137,11 @@ def test_language_of_words_and_texts(spark):
     assert {r.lang_pred for r in language_crf.identify(odd, language_crf.train(labelled.limit(0))).collect()} == {"und"}
 
 
+@lru_cache
+def finder():
+    return license_match.NoticeFinder(license_match.NOTICES)
+
+
 def test_license_notices_and_their_differences(spark):
     """Made-up texts around well-known notices."""
     rows = [(1, f"{PROSE}\nLicensed under the Apache License, Version 2.0.\n{PROSE}"), (2, "licensed under the Apache License, version 3.0"),
@@ -149,20 +155,37 @@ def test_license_notices_and_their_differences(spark):
 
 def test_different_notices_side_by_side():
     """Made-up texts under two licenses, one of which is worded like those of its whole family."""
-    finder = license_match.NoticeFinder(license_match.NOTICES)
     gnu = "This work is licensed under the GNU General Public License, version 3"
     for other, name in (("Released under the MIT License", "MIT"), ("Licensed under CC BY 4.0", "CC-BY-4.0")):
-        assert [x["license"] for x in finder.find(f"{gnu}. {other}.")] == ["GPL-3.0", name]
-        assert [x["license"] for x in finder.find(f"{other}. {gnu}.")] == [name, "GPL-3.0"]
+        assert [x["license"] for x in finder().find(f"{gnu}. {other}.")] == ["GPL-3.0", name]
+        assert [x["license"] for x in finder().find(f"{other}. {gnu}.")] == [name, "GPL-3.0"]
 
 
 def test_the_same_notice_twice():
     """A made-up list of components under one license, and a changed notice before an exact one."""
-    finder = license_match.NoticeFinder(license_match.NOTICES)
     text = "parser: Released under the MIT License. lexer: Released under the MIT License. printer: Released under the MIT License."
-    assert [(x["license"], x["start"]) for x in finder.find(text)] == [("MIT", m.start()) for m in re.finditer("Released", text)]
+    assert [(x["license"], x["start"]) for x in finder().find(text)] == [("MIT", m.start()) for m in re.finditer("Released", text)]
     text = "A: licensed under the known Apache License, Version 2.0. B: licensed under the Apache License, Version 2.0."
-    assert [(x["start"], x["added"]) for x in finder.find(text)] == [(3, ["known"]), (60, [])]
+    assert [(x["start"], x["added"]) for x in finder().find(text)] == [(3, ["known"]), (60, [])]
+
+
+@pytest.mark.parametrize("notice, name", [
+    ("licensed under the MIT License", "MIT"), ("This project uses the MIT Licence.", "MIT"), ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+    ("you can redistribute it and/or modify it under the terms of the GNU General Public License", "GPL"),
+    ("This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU Lesser General Public License as published "
+     "by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.", "LGPL-3.0"),
+    ("under the terms of version 2 of the GNU General Public License", "GPL-2.0"), ("The code is GPLv3.", "GPL-3.0"), ("Apache 2.0 license", "Apache-2.0"),
+    ("Apache License\nVersion 2.0, January 2004", "Apache-2.0"), ("under the Apache License, version 3.0", None),
+    ("Creative Commons Attribution 4.0 International License", "CC-BY-4.0"), ("Text is available under CC BY-SA 3.0", "CC-BY-SA-3.0"),
+    ("a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "CC-BY-NC-SA-4.0"),
+    ("see https://creativecommons.org/licenses/by-nd/4.0/", "CC-BY-ND-4.0"), ("BSD 3-Clause License", "BSD-3-Clause"),
+    ("Mozilla Public License Version 2.0", "MPL-2.0"), ("made available under the terms of the Eclipse Public License v2.0", "EPL-2.0"),
+    ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted", "ISC/grant"),
+    ("He had no permission and no license.", None)])
+def test_usual_wordings(notice, name):
+    """Notices as files and web pages carry them, in made-up surroundings."""
+    found = finder().find(f"{PROSE}{notice}\n{PROSE}")
+    assert [x["license"] for x in found] == ([name] if name else [])
 
 
 def test_empty_table(spark, docs):
