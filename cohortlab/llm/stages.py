@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cohortlab.llm import byte_bpe, jobs, language_crf, near_dedup, quality_votes, source_mix
+from cohortlab.session import work_dir
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,15 +27,35 @@ def judge_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies, the one with the smallest id."""
-    copies = near_dedup.find_near_copies(docs).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id")).distinct()
-    kept = docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
-    # Rows written twice have the same id, so both are the smallest of their group.
-    twice = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("twice_id")).count().where("count > 1").select("twice_id")
-    if twice.isEmpty():
+    """Keeps one document of each group of near copies, the one with the smallest id.
+
+    Rows with the same id and text are one document; different texts under one
+    id are documents of their own.
+    """
+    text_key = F.xxhash64("text")
+    repeated = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("repeated_id")).agg(
+        F.count("*").alias("n"), (F.min(text_key) != F.max(text_key)).alias("differ")).where("n > 1")
+    if repeated.where("differ").isEmpty():
+        return _first_of_copies(docs, "doc_id", repeated.select("repeated_id"))
+    # Numbers in the order of the ids, one for each id and text, stored so that they stay the same.
+    path = f"{work_dir(spark, 'document_numbers')}/numbers"
+    pairs = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("id"), text_key.alias("text_key")).agg(F.count("*").alias("n"))
+    pairs.orderBy("id", "text_key").withColumn("document_number", F.monotonically_increasing_id()).write.parquet(path)
+    numbers = spark.read.parquet(path)
+    numbered = docs.join(numbers, (docs["doc_id"] == numbers["id"]) & (text_key == numbers["text_key"]), "left").select(
+        docs["*"], "document_number")
+    repeated = numbers.where("n > 1").select(F.col("document_number").alias("repeated_id"))
+    return _first_of_copies(numbered, "document_number", repeated).drop("document_number")
+
+
+def _first_of_copies(docs: DataFrame, id_col: str, repeated: DataFrame) -> DataFrame:
+    """The document with the smallest id of each group, once; ``repeated`` has the ids of more than one row, all with the same text."""
+    copies = near_dedup.find_near_copies(docs, id_col).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id")).distinct()
+    kept = docs.join(copies, docs[id_col] == copies["copy_id"], "left_anti")
+    if repeated.isEmpty():
         return kept
-    same_id = kept["doc_id"] == twice["twice_id"]
-    return kept.join(twice, same_id, "left_anti").unionByName(kept.join(twice, same_id, "left_semi").dropDuplicates(["doc_id"]))
+    same_id = kept[id_col] == repeated["repeated_id"]
+    return kept.join(repeated, same_id, "left_anti").unionByName(kept.join(repeated, same_id, "left_semi").dropDuplicates([id_col]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

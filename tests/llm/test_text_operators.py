@@ -13,8 +13,8 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from cohortlab.llm import (byte_bpe, jobs, language_crf, license_match, near_dedup, quality_votes, source_mix, token_counts,
-                           token_files)
+from cohortlab.llm import (byte_bpe, jobs, language_crf, license_match, near_dedup, quality_votes, source_mix, stages,
+                           token_counts, token_files)
 from cohortlab.session import work_dir
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -123,6 +123,15 @@ def test_near_copies_equal_brute_force(spark):
     assert len(got) == len(rows) and all(r.n_shingles == len(sets[r.doc_id]) for r in got)
 
 
+def test_different_texts_under_one_id_are_both_kept(spark):
+    """Made-up texts: id 3 has a copy of text 1 and a text of its own, id 4 the same row twice, rows without id stay."""
+    own, other = "a text of its own that nothing else in this table resembles", "yet another one about rivers and the fields beside them"
+    rows = [(1, PROSE), (3, PROSE), (3, own), (4, other), (4, other), (5, own), (None, own), (None, own)]
+    got = stages.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert got.columns == ["doc_id", "text"]
+    assert Counter(map(tuple, got.collect())) == Counter([(1, PROSE), (3, own), (4, other), (None, own), (None, own)])
+
+
 def test_language_of_words_and_texts(spark):
     """Made-up sentences in two languages; the model labels a text that switches between them."""
     english = [f"the {a} and the {b} were walking through the old garden with their friends" for a in ("cat", "king", "boy", "horse") for b in ("dog", "queen", "girl")]
