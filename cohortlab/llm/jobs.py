@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortlab.llm import (byte_bpe, hash_forest, language_crf, license_match, near_dedup, quality_votes, source_mix, token_counts,
-                           token_files, url_filter)
+from cohortlab.llm import (byte_bpe, hash_forest, language_crf, license_match, line_dedup, near_dedup, phrase_mining, quality_votes,
+                           source_mix, token_counts, token_files, url_filter)
 from cohortlab.session import checkpoint_root, work_dir
 
 
@@ -86,3 +86,14 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license notice in the corpus, with its place and the words in which it differs from the usual wording."""
     return license_match.find_licenses(table(spark, data_dir, "documents"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together most, 2,000 a language."""
+    return phrase_mining.mine_phrases(table(spark, data_dir, "documents"))
+
+
+def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, those that go because many documents have them, and a digest of the text that stays."""
+    kept = line_dedup.drop_repeated_lines(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
