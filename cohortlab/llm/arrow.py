@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 
 #: Characters of text that a task turns into Python objects at a time.
-SLICE_CHARS = 3_000_000
+SLICE_CHARS = 1_500_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:

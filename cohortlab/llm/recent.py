@@ -3,31 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from sys import getsizeof
+
+#: What a dictionary needs for an entry, besides the key and the value, in bytes.
+ENTRY_BYTES = 100
 
 
 class RecentValues:
-    """Keeps what ``compute`` returned for recently used strings.
+    """Keeps what ``compute`` returned for strings seen before.
 
-    Two generations bound the memory: when the newer one holds more than
-    ``max_chars`` characters of keys it becomes the older one, and keys that
-    are used again move back.  What is forgotten is computed again, so the
-    bound never changes a result.
+    When keys and values take more than ``max_bytes``, only those of the
+    strings asked for next stay, common ones among them.  What is forgotten is
+    computed again, so the bound never changes a result.  A process keeps the
+    values of one object at a time: workers live on from task to task, and those
+    that an earlier kind of task left would add up.
     """
 
-    def __init__(self, compute: Callable[[Sequence[str]], Iterable], max_chars: int = 6_000_000):
-        self._compute, self._max = compute, max_chars
-        self._new: dict[str, object] = {}
-        self._old: dict[str, object] = {}
-        self._chars = 0
+    _in_use: RecentValues | None = None
+
+    def __init__(self, compute: Callable[[Sequence[str]], Iterable], max_bytes: int = 100_000_000):
+        self._compute, self._max = compute, max_bytes
+        self._known: dict[str, object] = {}
+        self._bytes = 0
 
     def covering(self, keys: set[str]) -> dict[str, object]:
         """A mapping that has a value for each of ``keys``; valid until the next call."""
-        if self._chars > self._max:
-            self._old, self._new, self._chars = self._new, {}, 0
-        absent = keys.difference(self._new)
-        unknown = [k for k in absent if k not in self._old]
-        self._new.update((k, self._old[k]) for k in absent if k in self._old)
+        if RecentValues._in_use is not self:
+            if RecentValues._in_use:
+                RecentValues._in_use._known, RecentValues._in_use._bytes = {}, 0
+            RecentValues._in_use = self
+        if self._bytes > self._max:
+            self._known = {k: self._known[k] for k in keys if k in self._known}
+            self._bytes = self._size(self._known)
+        unknown = [k for k in keys if k not in self._known]
         if unknown:
-            self._new.update(zip(unknown, self._compute(unknown), strict=True))
-        self._chars += sum(map(len, absent))
-        return self._new
+            self._known.update(zip(unknown, self._compute(unknown), strict=True))
+            self._bytes += self._size(unknown)
+        return self._known
+
+    def _size(self, keys: Iterable[str]) -> int:
+        return sum(getsizeof(k) + getsizeof(self._known[k]) + ENTRY_BYTES for k in keys)
