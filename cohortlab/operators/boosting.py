@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from cohortlab.operators import metrics as M
 from cohortlab.operators import models as MD
 from cohortlab.operators import splits as SP
+from cohortlab.operators import tree_search as TS
 
 METRICS = ("error", "logloss", "auc", "aucpr")
 HIGHER_IS_BETTER = ("auc", "aucpr", "map")
@@ -207,39 +208,28 @@ def draw_trials(n: int, seed: int, metrics=METRICS) -> list[dict]:
     return out
 
 
-def tune_parameters(train: DataFrame, spec: MD.FeatureSpec, settings: CVSettings, work: str, trials: int = 20,
+def tune_parameters(train: DataFrame, names: TS.Predictors, settings: CVSettings, trials: int = 20,
                     primary: str = "auc") -> tuple[list[dict], DataFrame]:
-    """Run cross-validated boosting for every trial; pick the best by mean test ``primary`` at its best round.
+    """Cross-validate every trial, all in one job; pick the best by mean test ``primary`` at its best round.
 
     Returns one dict per trial (parameters, best round, cv score, is_best) and
     the learning curves of all trials.
     """
     drawn = draw_trials(trials, settings.seed, settings.metrics)
-    folded = SP.shuffled_folds(train, settings.folds, settings.seed, purpose="inner").checkpoint(eager=True)
-    inner = CVSettings(**{**asdict(settings), "concurrency": settings.folds})
-
-    def run(t):
-        p = MD.BoostParams(learning_rate=t["learning_rate"], max_depth=t["max_depth"], subsample=t["subsample"],
-                           min_child_weight=t["min_child_weight"], split_penalty=t["split_penalty"],
-                           colsample=t["colsample"], seed=settings.seed)
-        curves = cv_boosting(folded, spec, p, inner, work, stop_metric=t["stop_metric"], fold_col="fold")
-        return t, curves.withColumn("trial", F.lit(t["trial"]))
-
-    results = _fit_many([lambda t=t: run(t) for t in drawn], max(1, settings.concurrency // 2))
-    rows, all_curves = [], None
-    for t, curves in results:
-        summary = learning_curves(curves)
-        means = {r["round"]: r["mean"] for r in summary.where(
-            (F.col("split") == "test") & (F.col("metric") == t["stop_metric"])).collect()}
-        br, _ = best_round(means, t["stop_metric"])
-        auc = summary.where((F.col("split") == "test") & (F.col("metric") == primary) & (F.col("round") == br)) \
-            .select("mean").first()
-        rows.append({**t, "best_round": br, "cv_auc": None if auc is None else auc[0]})
-        all_curves = curves if all_curves is None else all_curves.unionByName(curves)
+    packed = TS.pack(SP.shuffled_folds(train, settings.folds, settings.seed, purpose="inner"), names)
+    curves = TS.boosting_curves(packed, len(names.names), drawn, settings.max_rounds, settings.patience, settings.seed).checkpoint(eager=True)
+    means: dict = {}
+    for r in curves.where("split = 'test'").groupBy("trial", "metric", "round").agg(F.avg("value").alias("mean")).collect():
+        means.setdefault((r["trial"], r["metric"]), {})[r["round"]] = r["mean"]
+    rows = []
+    for t in drawn:
+        by_round = means[t["trial"], t["stop_metric"]]
+        last = best_round(by_round, t["stop_metric"])[0] if any(v is not None for v in by_round.values()) else 1
+        rows.append({**t, "best_round": last, "cv_auc": means[t["trial"], primary][last]})
     best = max(rows, key=lambda r: (r["cv_auc"] if r["cv_auc"] is not None else -1.0, -r["trial"]))
     for r in rows:
         r["is_best"] = r is best
-    return rows, all_curves
+    return rows, curves
 
 
 TRIAL_SCHEMA = ("trial int, learning_rate double, max_depth int, subsample double, min_child_weight int, "

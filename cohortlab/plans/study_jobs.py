@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import traceback
 import warnings
-from dataclasses import asdict, dataclass, field
+from concurrent.futures import ThreadPoolExecutor, as_completed
+from dataclasses import dataclass, field
+from functools import reduce
+from itertools import chain
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,9 @@ from cohortlab.operators import metrics as M
 from cohortlab.operators import models as MD
 from cohortlab.operators import selection as S
 from cohortlab.operators import splits as SP
+from cohortlab.operators import tree_search as TS
 from cohortlab.plans import cohort_jobs, model_jobs, site_jobs
-from cohortlab.session import store_dir, work_dir
+from cohortlab.session import checkpoint_root, store_dir, work_dir
 from cohortlab.sources import results as R
 
 SEEDS = tuple(range(42, 142))
@@ -114,10 +117,7 @@ def select_features(selector: str | None, train: DataFrame, numeric: list[str],
     return [f for f in present if f in keep]
 
 
-def _params_of(t: dict, seed: int) -> MD.BoostParams:
-    return MD.BoostParams(learning_rate=t["learning_rate"], max_depth=t["max_depth"], subsample=t["subsample"],
-                          min_child_weight=t["min_child_weight"], split_penalty=t["split_penalty"],
-                          colsample=t["colsample"], rounds=t["best_round"], seed=seed)
+TUNED = ("learning_rate", "max_depth", "subsample", "min_child_weight", "split_penalty", "colsample")
 
 
 @dataclass
@@ -125,35 +125,31 @@ class NestedResult:
     predictions: DataFrame                  # seed, fold, Sample_ID, label, score
     fold_results: list = field(default_factory=list)   # (fold, parameter, value, text_value, best_round)
     curves: DataFrame | None = None
+    selected: list = field(default_factory=list)       # (fold, feature, selected)
 
 
-def nested_cv(cohort: Cohort, train: DataFrame, selector: str | None, seed: int, budget: StudyBudget,
-              work: str) -> NestedResult:
-    """Outer stratified folds; per fold select, tune, refit and score the held-out rows."""
-    spark = train.sparkSession
+def nested_cv(cohort: Cohort, train: DataFrame, selector: str | None, seed: int, budget: StudyBudget) -> NestedResult:
+    """Outer stratified folds, side by side; per fold select, tune, refit and score the held-out rows."""
     folded = SP.stratified_folds(train, budget.outer_folds, seed).checkpoint(eager=True)
-    preds, fold_rows, curves = [], [], None
-    for f in range(1, budget.outer_folds + 1):
+
+    def run(f: int) -> tuple:
         fit_rows = folded.where(F.col("fold") != f).drop("fold")
-        held = folded.where(F.col("fold") == f)
-        pos_weight = MD.positive_weight(fit_rows)
+        MD.positive_weight(fit_rows)  # fails where there is no positive sample
         chosen = select_features(selector, fit_rows, cohort.numeric, seed)
-        spec = MD.feature_spec(fit_rows, chosen, cohort.categorical)
-        trials, trial_curves = B.tune_parameters(fit_rows, spec, budget.cv(seed), work, budget.trials)
+        names = TS.predictors(fit_rows, chosen, cohort.categorical)
+        trials, curves = B.tune_parameters(fit_rows, names, budget.cv(seed), budget.trials)
         best = next(t for t in trials if t["is_best"])
-        model = MD.fit_boosted(fit_rows, spec, _params_of(best, seed), pos_weight)
-        preds.append(MD.score(model, held, ["Sample_ID", "label"]).withColumn("fold", F.lit(f)))
-        for k in ("learning_rate", "max_depth", "subsample", "min_child_weight", "split_penalty", "colsample"):
-            fold_rows.append((f, k, float(best[k]), None, int(best["best_round"])))
-        fold_rows.append((f, "stop_metric", None, best["stop_metric"], int(best["best_round"])))
-        fold_rows.append((f, "seed", float(seed), None, int(best["best_round"])))
-        c = trial_curves.withColumn("outer_fold", F.lit(f))
-        curves = c if curves is None else curves.unionByName(c)
-    out = preds[0]
-    for p in preds[1:]:
-        out = out.unionByName(p)
-    out = out.select(F.lit(int(seed)).alias("seed"), "fold", "Sample_ID", "label", "score").checkpoint(eager=True)
-    return NestedResult(out, fold_rows, curves)
+        model = TS.fit_committee(fit_rows, names, {**best, "rounds": best["best_round"]}, seed)
+        scored = model.score(folded.where(F.col("fold") == f), ["fold", "Sample_ID", "label"]).drop("leaves")
+        rounds = int(best["best_round"])
+        results = [(f, k, float(best[k]), None, rounds) for k in TUNED]
+        results += [(f, "stop_metric", None, best["stop_metric"], rounds), (f, "seed", float(seed), None, rounds)]
+        return scored, results, curves.withColumn("outer_fold", F.lit(f)), [(f, x, x in {*chosen}) for x in cohort.numeric] + [
+            (f, x, True) for x in cohort.categorical]
+
+    scored, results, curves, selected = zip(*B._fit_many([lambda f=f: run(f) for f in range(1, budget.outer_folds + 1)], budget.concurrency), strict=True)
+    predictions = reduce(DataFrame.unionByName, scored).select(F.lit(int(seed)).alias("seed"), "fold", "Sample_ID", "label", "score")
+    return NestedResult(predictions.checkpoint(eager=True), [*chain(*results)], reduce(DataFrame.unionByName, curves), [*chain(*selected)])
 
 
 def fold_metrics(predictions: DataFrame) -> dict[str, DataFrame]:
@@ -171,39 +167,66 @@ def consensus(spark: SparkSession, fold_rows: list) -> dict:
     return {r["parameter"]: (r["value"] if r["value"] is not None else r["text_value"]) for r in table}
 
 
+def run_path(out: str, table: str, version: str, experiment: str, selector: str, seed: int) -> str:
+    """Where one run keeps its part of a side table."""
+    return f"{out}/{table}/version={version}/experiment={experiment}/selector={selector}/seed={seed}"
+
+
+STATISTICS_SCHEMA = ("n_trees int, score_count bigint, score_min double, score_max double, score_mean double, score_std double, "
+                     "median_accuracy double, leaf_patterns bigint, max_depth int, min_child_weight int, train_accuracy double, n_important int")
+SELECTED_SCHEMA = "fold int, feature string, selected boolean"
+
+
+def training_statistics(model: TS.Committee, train: DataFrame, params: dict) -> DataFrame:
+    """One row on a fitted model: the spread of its scores over the training rows, their accuracy, trees, leaves and parameters."""
+    scored = model.score(train, ["label"]).checkpoint(eager=True)
+    right = lambda limit: F.avg(((F.col("score") > limit).cast("int") == F.col("label")).cast("double"))
+    middle = scored.agg(F.median("score").alias("middle"))
+    return scored.crossJoin(F.broadcast(middle)).agg(  # one row
+        F.lit(model.n_trees).alias("n_trees"), F.count("score").alias("score_count"), F.min("score").alias("score_min"),
+        F.max("score").alias("score_max"), F.avg("score").alias("score_mean"), F.stddev_pop("score").alias("score_std"),
+        right(F.col("middle")).alias("median_accuracy"), F.count_distinct("leaves").alias("leaf_patterns"),
+        F.lit(int(params["max_depth"])).alias("max_depth"), F.lit(int(params["min_child_weight"])).alias("min_child_weight"),
+        right(F.lit(0.5)).alias("train_accuracy"), F.lit(int((model.gains > 0).sum())).alias("n_important"))
+
+
 def holdout_evaluation_run(cohort: Cohort, selector: str | None, seed: int, budget: StudyBudget, out: str,
                            version: str = "v1") -> dict:
-    """One run: split, nested CV, consensus refit, holdout scores.  Writes model, predictions, fold results."""
-    spark = cohort.rows.sparkSession
-    work = f"{out}/_work"
+    """One run: split, nested CV, consensus refit, holdout scores.
+
+    The consensus parameters also fit a twin on every predictor, which shows
+    what the selection is worth.  Writes the model, the predictions, the fold
+    results, the features that each fold kept and the model's statistics.
+    """
+    spark, sel = cohort.rows.sparkSession, selector or "none"
     split = SP.stratified_holdout(cohort.rows, budget.holdout, seed).checkpoint(eager=True)
     train, test = split.where("split = 'train'").drop("split"), split.where("split = 'test'").drop("split")
-    nested = nested_cv(cohort, train, selector, seed, budget, work)
+    nested = nested_cv(cohort, train, selector, seed, budget)
     params = consensus(spark, nested.fold_results)
-    chosen = select_features(selector, train, cohort.numeric, seed)
-    spec = MD.feature_spec(train, chosen, cohort.categorical)
-    final = MD.fit_boosted(train, spec, MD.BoostParams(
-        learning_rate=params["learning_rate"], max_depth=int(params["max_depth"]), subsample=params["subsample"],
-        min_child_weight=int(round(params["min_child_weight"])), split_penalty=params["split_penalty"],
-        colsample=params["colsample"], rounds=max(1, int(params["num_boost_round"])), seed=seed))
-    sel = selector or "none"
-    final.write().overwrite().save(model_jobs.run_model_path(out, cohort.name, sel, seed, version))
-    scored = MD.score(final, test, ["Sample_ID", "label"]).checkpoint(eager=True)
+    params = {**params, "max_depth": int(params["max_depth"]), "rounds": max(1, int(params["num_boost_round"]))}
+    fit = lambda features: TS.fit_committee(train, TS.predictors(train, features, cohort.categorical), params, seed)
+    final = fit(select_features(selector, train, cohort.numeric, seed))
+    twin = final if selector is None else fit(cohort.numeric)
+    path = lambda table: run_path(out, table, version, cohort.name, sel, seed)
+    final.save(spark, path("models"))
+    scored = final.score(test, ["Sample_ID", "label"]).drop("leaves").checkpoint(eager=True)
     run_keys = {"experiment": cohort.name, "selector": sel, "seed": int(seed)}
-    scored.select(*[F.lit(v).alias(k) for k, v in run_keys.items()], "Sample_ID", "label", "score") \
-        .write.mode("overwrite").parquet(f"{out}/holdout_predictions/version={version}/experiment={cohort.name}/selector={sel}/seed={seed}")
-    nested.predictions.select(*[F.lit(v).alias(k) for k, v in run_keys.items() if k != "seed"], "*") \
-        .write.mode("overwrite").parquet(f"{out}/fold_predictions/version={version}/experiment={cohort.name}/selector={sel}/seed={seed}")
-    spark.createDataFrame(nested.fold_results, FOLD_SCHEMA) \
-        .write.mode("overwrite").parquet(f"{out}/fold_results/version={version}/experiment={cohort.name}/selector={sel}/seed={seed}")
-    ev = M.evaluate(scored.withColumn("_k", F.lit(1)), ["_k"]).first()
+    keyed = lambda rows: rows.select(*[F.lit(v).alias(k) for k, v in run_keys.items()], *[c for c in rows.columns if c not in run_keys])
+    for table, rows in (("holdout_predictions", scored), ("fold_predictions", nested.predictions),
+                        ("fold_results", spark.createDataFrame(nested.fold_results, FOLD_SCHEMA)),
+                        ("selected_features", spark.createDataFrame(nested.selected, SELECTED_SCHEMA)),
+                        ("run_statistics", training_statistics(final, train, params))):
+        keyed(rows).write.mode("overwrite").parquet(path(table))
+    whole = lambda rows: M.evaluate(rows.withColumn("_k", F.lit(1)), ["_k"]).first()
+    ev, twin_ev = whole(scored), None if twin is final else whole(twin.score(test, ["label"]))
     pooled = M.roc_auc(nested.predictions.withColumn("_k", F.lit(1)), ["_k"], probabilities=True).first()
     return {**run_keys, "n_holdout": int(ev["n"]), "n_positive": int(ev["positives"]), "holdout_auc": ev["roc_auc"],
-            "holdout_ap": ev["average_precision"], "pooled_cv_auc": pooled["auc"]}
+            "holdout_ap": ev["average_precision"], "pooled_cv_auc": pooled["auc"], "all_features_auc": (twin_ev or ev)["roc_auc"]}
 
 
 HOLDOUT_SCHEMA = ("experiment string, selector string, seed int, n_holdout bigint, n_positive bigint, "
                   "holdout_auc double, holdout_ap double, pooled_cv_auc double")
+STORED_RUN_SCHEMA = f"{HOLDOUT_SCHEMA}, all_features_auc double"
 
 
 def _first_runnable(spark: SparkSession, data_dir: str):
@@ -232,7 +255,7 @@ def nested_cv_job(spark: SparkSession, data_dir: str, budget: StudyBudget | None
     e, c = _first_runnable(spark, data_dir)
     split = SP.stratified_holdout(c.rows, budget.holdout, 42)
     train = split.where("split = 'train'").drop("split").checkpoint(eager=True)
-    res = nested_cv(c, train, e.selectors[0], 42, budget, f"{out}/_work")
+    res = nested_cv(c, train, e.selectors[0], 42, budget)
     spark.createDataFrame(res.fold_results, FOLD_SCHEMA).write.mode("overwrite").parquet(f"{out}/fold_results")
     res.curves.write.mode("overwrite").parquet(f"{out}/learning_curves")
     for name, table in fold_metrics(res.predictions).items():
@@ -258,8 +281,9 @@ def best_round(spark: SparkSession, data_dir: str, budget: StudyBudget | None =
 def tune_parameters(spark: SparkSession, data_dir: str, budget: StudyBudget | None = None) -> DataFrame:
     """Seeded random search over boosted-tree parameters on the site model's training rows."""
     budget = budget or StudyBudget()
+    checkpoint_root(spark)
     d = model_jobs.site_model_data(spark, data_dir)
-    rows, _ = B.tune_parameters(d.train, d.spec, budget.cv(42), work_dir(spark, "tune_parameters"), budget.trials)
+    rows, _ = B.tune_parameters(d.train, TS.Predictors(d.spec.numeric), budget.cv(42), budget.trials)
     return B.trial_table(spark, rows)
 
 
@@ -269,7 +293,7 @@ def consensus_parameters(spark: SparkSession, data_dir: str, budget: StudyBudget
     c = site_study_cohort(spark, data_dir)
     split = SP.stratified_holdout(c.rows, budget.holdout, 42)
     train = split.where("split = 'train'").drop("split").checkpoint(eager=True)
-    res = nested_cv(c, train, None, 42, budget, work_dir(spark, "consensus_parameters"))
+    res = nested_cv(c, train, None, 42, budget)
     return B.consensus_parameters(spark.createDataFrame(res.fold_results, FOLD_SCHEMA))
 
 
@@ -285,25 +309,27 @@ def sweep(spark: SparkSession, data_dir: str, out: str, seeds=SEEDS, budget: Stu
     exps = [e for e in exps if only is None or e.name in only]
     done = R.stored_runs(spark, out, version, subversion)
     for e in exps:
-        c = cohorts[e.name]
-        for sel in e.selectors:
-            name = sel or "none"
-            for seed in seeds:
-                if (e.name, name, int(seed)) in done:
-                    continue
-                if c.error is not None:
-                    row = (e.name, name, int(seed), "boosted_trees", None, "failed", c.error)
-                else:
-                    try:
-                        r = holdout_evaluation_run(c, sel, seed, budget, out, version)
-                        row = (e.name, name, int(seed), "boosted_trees", r["holdout_auc"], "ok", None)
-                        spark.createDataFrame([tuple(r[k.split()[0]] for k in HOLDOUT_SCHEMA.split(", "))],
-                                              HOLDOUT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(  # a run that starts again replaces its row
-                            f"{out}/holdout_runs/version={version}/subversion={subversion}/experiment={e.name}/selector={name}/seed={seed}")
-                    except Exception as exc:  # a failed run must not stop the others
-                        msg = f"{type(exc).__name__}: {exc}".strip() or traceback.format_exc(limit=1)
-                        row = (e.name, name, int(seed), "boosted_trees", None, "failed", msg)
-                R.append_run(spark, out, version, subversion, spark.createDataFrame([row], RUN_SCHEMA))
+        if cohorts[e.name].error is None:
+            cohorts[e.name].rows = cohorts[e.name].rows.checkpoint(eager=True)
+
+    def run(e: C.Experiment, selector: str | None, seed: int) -> tuple:
+        name, c = selector or "none", cohorts[e.name]
+        if c.error is not None:
+            return (e.name, name, seed, "boosted_trees", None, "failed", c.error)
+        try:
+            r = holdout_evaluation_run(c, selector, seed, budget, out, version)
+            spark.createDataFrame([tuple(r[k.split()[0]] for k in STORED_RUN_SCHEMA.split(", "))], STORED_RUN_SCHEMA).coalesce(1).write.mode(
+                "overwrite").parquet(run_path(out, "holdout_runs", version, e.name, name, seed))
+            return (e.name, name, seed, "boosted_trees", r["holdout_auc"], "ok", None)
+        except Exception as exc:  # a failed run must not stop the others
+            message = f"{type(exc).__name__}: {exc}".strip() or traceback.format_exc(limit=1)
+            return (e.name, name, seed, "boosted_trees", None, "failed", message)
+
+    # All selectors of a seed before the next seed, so that a stopped sweep can already be compared.
+    todo = [(e, s, int(seed)) for seed in seeds for e in exps for s in e.selectors if (e.name, s or "none", int(seed)) not in done]
+    with ThreadPoolExecutor(max_workers=budget.concurrency) as pool:
+        for found in as_completed([pool.submit(run, *r) for r in todo]):
+            R.append_run(spark, out, version, subversion, spark.createDataFrame([found.result()], RUN_SCHEMA))
     return R.read_results(spark, out, version, subversion)
 
 
@@ -322,11 +348,11 @@ def score_new_samples(spark: SparkSession, data_dir: str, out_dir: str | None =
     if run is None:
         warnings.warn(f"no trained model is stored for {data_dir}; run experiment_sweep first", stacklevel=2)
         return spark.createDataFrame([], "Sample_ID string, score double, predicted int")
-    model = PipelineModel.load(model_jobs.run_model_path(out, run["experiment"], run["selector"], run["seed"], "v1"))
+    model = TS.Committee.load(spark, run_path(out, "models", "v1", run["experiment"], run["selector"], run["seed"]))
     exps = [e for e in C.load_experiments(spark, data_dir) if e.name == run["experiment"]]
     inputs = C.load_inputs(spark, data_dir)
     rows = unlabelled_cohort(inputs, exps[0])
-    s = MD.score(model, rows, ["Sample_ID"])
+    s = model.score(rows, ["Sample_ID"])
     return s.select("Sample_ID", "score", (F.col("score") > 0.5).cast("int").alias("predicted"))
 
 
