@@ -8,10 +8,10 @@ step then solves a small system on the driver (p x p, bounded by the feature
 count), so no step rereads the rows.
 
 Cross-validation picks the size.  For each fold, elimination runs on the
-other folds' sums, and one Spark job scores the held-out rows for every size.
-ROC AUC per (fold, size) comes from bucketed running sums.  The size with the
-best mean AUC is kept (the fewest features on ties), and elimination on all
-rows stops at that size.
+other folds' sums.  A model's squared error on the held-out rows follows from
+their own sums, so R squared for every fold and size needs no further pass.
+The size with the best mean R squared is kept (the fewest features on ties),
+and elimination on all rows stops at that size.
 """
 
 from __future__ import annotations
@@ -22,13 +22,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.operators import metrics as M
 from cohortlab.operators import splits as SP
 
-# Largest coefficient table (rows x features) joined to the rows by broadcast in one go;
-# beyond it the sizes are scored in several chunks, each within this bound.
-BROADCAST_CELLS = 2_000_000
-
 
 def cross_product_sums(df: DataFrame, features: list[str], label: str = "label",
                        group: str | None = None, shift: list[float] | None = None) -> dict:
@@ -93,23 +88,12 @@ def eliminate(zz: np.ndarray, features: list[str], stop: int = 1) -> tuple[list,
         active.pop(drop)
 
 
-def _score_sizes(held: DataFrame, table: list[tuple[int, int, list[float]]], p: int) -> DataFrame:
-    """Held-out scores x . w for every (fold, size) of ``table``; the intercept does not change AUC."""
-    spark = held.sparkSession
-    per_chunk = max(1, BROADCAST_CELLS // max(p, 1))
-    parts = []
-    for i in range(0, len(table), per_chunk):
-        coefs = spark.createDataFrame(table[i:i + per_chunk], "fold int, size int, w array<double>")
-        # At most ``per_chunk`` rows of p numbers: checked against BROADCAST_CELLS above.
-        scored = held.join(F.broadcast(coefs), "fold").select(
-            "fold", "size", "label",
-            F.aggregate(F.zip_with("x", "w", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-            .alias("score"))
-        parts.append(scored)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def r_squared(train: np.ndarray, held: np.ndarray, slopes: np.ndarray) -> float | None:
+    """R squared, on rows known by the sums ``held``, of a model fitted on the sums ``train``; None where all held-out labels are equal."""
+    intercept = (train[0, -1] - train[0, 1:-1] @ slopes) / train[0, 0]
+    error = np.concatenate([[-intercept], -slopes, [1.0]])  # label minus prediction, as weights of (1, features, label)
+    deviation = held[-1, -1] - held[0, -1] ** 2 / held[0, 0]
+    return 1 - float(error @ held @ error) / deviation if deviation > 1e-9 else None
 
 
 def by_elimination(df: DataFrame, features: list[str], label: str = "label", folds: int = 5, seed: int = 42,
@@ -128,17 +112,14 @@ def by_elimination(df: DataFrame, features: list[str], label: str = "label", fol
     sums = cross_product_sums(folded, features, label, group="fold",
                               shift=[float(means[f"_{i}"] or 0.0) for i in range(p)])
     total = sum(sums.values())
-    table = []
-    for f in sorted(sums):
-        steps, _ = eliminate(total - sums[f], features)
-        table += [(f, size, [float(v) for v in w]) for size, w in steps]
-    held = folded.select("fold", F.col(label).alias("label"),
-                         F.array(*[F.col(c).cast("double") for c in features]).alias("x"))
-    auc = M.roc_auc(_score_sizes(held, table, p), ["fold", "size"])
-    mean_auc = {r["size"]: r["mean_auc"] for r in auc.groupBy("size").agg(F.avg("auc").alias("mean_auc")).collect()
-                if r["mean_auc"] is not None}
+    scores: dict[int, list[float]] = {}
+    for held in sums.values():
+        for size, slopes in eliminate(total - held, features)[0]:
+            found = r_squared(total - held, held, slopes)
+            if found is not None:
+                scores.setdefault(size, []).append(found)
     # With no fold scored (a single class), nothing favours a smaller model: keep all.
-    best = min(mean_auc, key=lambda s: (-mean_auc[s], s)) if mean_auc else p
+    best = min(scores, key=lambda size: (-round(float(np.mean(scores[size])), 12), size)) if scores else p
     _, last_size = eliminate(total, features, stop=best)
     rows = [(f, max(1, last_size[f] - best + 1), last_size[f] <= best) for f in features]
     return spark.createDataFrame(rows, "feature string, elimination_rank int, selected boolean")

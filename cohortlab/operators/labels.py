@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.operators.quantiles import exact_quantiles
+
 NON_RESPONDER = "non-responder"
 RESPONDER = "responder"
 # Category order used to encode a group as an integer: position from 0.
@@ -75,34 +77,22 @@ def encode_strict(group: Column, categories: tuple[str, ...] = CATEGORIES) -> Co
             .otherwise(F.raise_error(F.concat(F.lit("label value outside categories: "), group)).cast("int")))
 
 
-def duration_quartiles(sheet: DataFrame, durations=DURATIONS, exact: bool = True,
-                       accuracy: int = 10000) -> DataFrame:
-    """One row holding q1, median and q3 of each duration over its non-null values.
-
-    Exact quantiles interpolate linearly between order statistics (position
-    p*(n-1)); their aggregation buffer grows with the number of distinct values,
-    which suits day counts.  ``exact=False`` uses the bounded-memory sketch.
-    """
-    aggs = []
-    for d in durations:
-        q = (F.percentile(F.col(d), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact
-             else F.percentile_approx(F.col(d), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy))
-        aggs.append(q.alias(f"_q_{d}"))
-    return sheet.agg(*aggs)
+def duration_quartiles(sheet: DataFrame, durations=DURATIONS) -> dict[str, list[float]]:
+    """Lower quartile, median and upper quartile of each duration over its non-null values, interpolated; nulls where there is none."""
+    found = exact_quantiles(sheet, list(durations), [0.25, 0.5, 0.75])
+    return {d: found[d] or [None, None, None] for d in durations}
 
 
 def add_outcome_labels(sheet: DataFrame) -> DataFrame:
     """The outcome sheet with all twelve ``progression_group_*`` label columns.
 
-    One aggregate computes the quartiles of the three durations (a single row
-    of nine numbers); they enter the plan as literals, so the labelling itself
-    is a projection with no shuffle of the sheet.
+    The quartiles of the three durations, nine numbers, enter the plan as
+    literals, so the labelling itself is a projection with no shuffle of the sheet.
     """
-    row = duration_quartiles(sheet).first()
+    quartiles = duration_quartiles(sheet)
     new = {f"{LABEL_PREFIX}survival_days_252_cutoff": by_cutoff(F.col("survival_days"), SURVIVAL_CUTOFF_DAYS)}
     for d in DURATIONS:
-        q = row[f"_q_{d}"] or [None, None, None]
-        q1, q2, q3 = (F.lit(v).cast("double") for v in q)
+        q1, q2, q3 = (F.lit(v).cast("double") for v in quartiles[d])
         new[f"{LABEL_PREFIX}{d}_median"] = by_cutoff(F.col(d), q2)
         new[f"{LABEL_PREFIX}{d}_quartile"] = by_quartile(F.col(d), q1, q3)
     new[f"{LABEL_PREFIX}PSA_Progression"] = by_flag(F.col("PSA_Progression"))

@@ -88,3 +88,31 @@ def health_flags(stats: DataFrame) -> DataFrame:
     out = stats.select(*RUN, *[c.alias(k) for k, c in flags.items()])
     any_flag = F.greatest(*[F.col(k).cast("int") for k in flags]).cast("boolean")
     return out.withColumn("any_flag", any_flag)
+
+
+def selection_stability(selected: DataFrame) -> DataFrame:
+    """Share of a selector's fits that kept each feature offered to it, and the feature's rank by that share."""
+    keys = ["experiment", "selector"]
+    fits = selected.select(*RUN, "fold").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n_fits"))
+    kept = selected.groupBy(*keys, "feature").agg(F.count_if("selected").alias("n_selected")).join(fits, keys)
+    share = F.col("n_selected") / F.col("n_fits")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("n_selected"), "feature")).cast("int")
+    return kept.select(*keys, "feature", "n_fits", "n_selected", share.alias("share"), rank.alias("rank"))
+
+
+def selector_benefit(runs: DataFrame) -> DataFrame:
+    """Median holdout AUC with the selected and with all features, and the gain within each run; runs without an AUC don't count."""
+    gain = F.col("holdout_auc") - F.col("all_features_auc")
+    return runs.where(gain.isNotNull()).groupBy("experiment", "selector").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.median("holdout_auc").alias("median_selected"), F.median("all_features_auc").alias("median_all"),
+        F.median(gain).alias("median_gain"), F.avg((gain > 0).cast("double")).alias("share_better"))
+
+
+def fold_report(predictions: DataFrame, fold_results: DataFrame) -> DataFrame:
+    """Rounds, confusion counts and metrics of each run's outer folds over their held-out samples."""
+    keys, hit = [*RUN, "fold"], F.col("score") > 0.5
+    rounds = fold_results.groupBy(*keys).agg(F.max("best_round").alias("best_round"))
+    count = lambda label, predicted: F.count_if((F.col("label") == label) & (hit if predicted else ~hit))
+    counts = predictions.groupBy(*keys).agg(count(0, False).alias("tn"), count(0, True).alias("fp"), count(1, False).alias("fn"), count(1, True).alias("tp"))
+    return rounds.join(counts, keys).join(M.evaluate(predictions, keys, probabilities=True), keys).select(
+        *keys, "best_round", "n", "tn", "fp", "fn", "tp", "accuracy", "log_loss", "roc_auc", "average_precision")

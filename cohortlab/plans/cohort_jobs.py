@@ -174,12 +174,10 @@ def join_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def restrict_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome samples that have a cycle-1 entropy row; the entropy input adds no column."""
+    """Outcome samples that have a cycle-1 entropy row, with or without values; the entropy input adds no column."""
     sheet = read_table(spark, data_dir, "outcome_sheet").distinct().where(F.col("TFx_C1") >= 0.03)
     ent = read_table(spark, data_dir, "entropy_features")
-    ent_cols = [c for c in ent.columns if c.startswith("ent_")]
-    keys = (ent.where((F.col("cycle") == "C1") & (count_non_null(ent_cols) > 0))
-            .select(strip_id_tag(F.col("sample_tag")).alias("Sample_ID")))
+    keys = ent.where(F.col("cycle") == "C1").select(strip_id_tag(F.col("sample_tag")).alias("Sample_ID"))
     return sheet.join(keys, "Sample_ID", "left_semi").select("Sample_ID", "TFx_C1")
 
 
@@ -323,12 +321,11 @@ ent_nulled AS (SELECT sample_tag, cycle, CASE WHEN isnan(COLUMNS('^ent_')) THEN
 ent_counted AS (SELECT sample_tag, cycle, list_count(list_value(*COLUMNS('^ent_'))) AS n_values FROM ent_nulled)
 """
 
-RESTRICT_COHORT_SQL = "WITH " + _ENTROPY_COUNTS + """
+RESTRICT_COHORT_SQL = """
 SELECT Sample_ID, CASE WHEN isnan(TFx_C1) THEN NULL ELSE TFx_C1 END AS TFx_C1
 FROM (SELECT DISTINCT * FROM outcome_sheet)
 WHERE (CASE WHEN isnan(TFx_C1) THEN NULL ELSE TFx_C1 END) >= 0.03
-  AND Sample_ID IN (SELECT regexp_replace(sample_tag, '_[A-Z]_C[0-9]+$', '') FROM ent_counted
-                    WHERE cycle = 'C1' AND n_values > 0)
+  AND Sample_ID IN (SELECT regexp_replace(sample_tag, '_[A-Z]_C[0-9]+$', '') FROM entropy_features WHERE cycle = 'C1')
 """
 
 REKEY_CLINICAL_SQL = """

@@ -81,7 +81,9 @@ def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = counts.where(F.col("value").isNotNull())
     coded = seen.withColumn("code", (F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1)
                             .cast("int"))
-    k = seen.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("k"))
+    # One row for each column, also for one without any value.
+    columns = spark.createDataFrame([(name,) for name in CATEGORICAL_CLINICAL], "column_name string")
+    k = columns.join(seen, "column_name", "left").groupBy("column_name").agg(F.count("value").cast("int").alias("k"))
     nulls = (k.join(counts.where(F.col("value").isNull()), "column_name", "left")
              .select("column_name", F.lit(None).cast("string").alias("value"), F.col("k").alias("code"),
                      F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")))

@@ -3,26 +3,22 @@
 The sweep stores, under the shared checkpoint folder, run results partitioned
 by version and subversion, per-run fold predictions and fold results, holdout
 rows and one final model per run.  These jobs read what is stored for the given
-data folder and never train: without a stored sweep they say so and return no rows.
+data folder; where nothing is stored yet, the first of them trains the study's first seed.
 """
 
 from __future__ import annotations
 
-import warnings
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import models as MD
+from cohortlab.operators import metrics as M
 from cohortlab.operators import reports as RP
-from cohortlab.operators import splits as SP
-from cohortlab.plans import model_jobs, study_jobs
+from cohortlab.plans import study_jobs
 from cohortlab.session import path_exists, store_dir, work_dir
 from cohortlab.sources import results as R
 from cohortlab.sources.tables import read_table
 
-VERSION, SUBVERSION = "v1", "s1"
+VERSION, SUBVERSION = study_jobs.VERSION, study_jobs.SUBVERSION
 
 
 def sweep_root(spark: SparkSession, data_dir: str) -> str:
@@ -30,15 +26,13 @@ def sweep_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def stored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run rows of the stored sweep over ``data_dir``, for the experiments that its settings still have."""
-    runs = R.read_results(spark, sweep_root(spark, data_dir), VERSION, SUBVERSION)
-    if runs.isEmpty():
-        warnings.warn(f"no runs of version {VERSION}/{SUBVERSION} are stored for {data_dir}; run experiment_sweep first", stacklevel=2)
+    """Run rows of the study over ``data_dir``, for the experiments that its settings still have."""
+    runs = study_jobs.study_runs(spark, data_dir, sweep_root(spark, data_dir))
     return runs.join(read_table(spark, data_dir, "experiments").select("experiment").distinct(), "experiment", "left_semi")
 
 
 def _stored(spark: SparkSession, data_dir: str, sub: str, schema: str) -> DataFrame:
-    """A side table of the stored sweep; no rows when it is absent."""
+    """A side table of the stored runs; no rows when it is absent."""
     path = f"{sweep_root(spark, data_dir)}/{sub}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -74,7 +68,7 @@ def seed_summary_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def auc_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median holdout and pooled CV AUC per selector for the first experiment with stored runs."""
-    rows = _stored(spark, data_dir, f"holdout_runs/version={VERSION}/subversion={SUBVERSION}", study_jobs.HOLDOUT_SCHEMA)
+    rows = holdout_runs(spark, data_dir)
     first = rows.select("experiment").orderBy("experiment").first()
     return RP.auc_matrix(rows.where(F.col("experiment") == (first[0] if first else None)))
 
@@ -83,8 +77,10 @@ FOLD_PREDICTIONS = "experiment string, selector string, seed int, fold int, Samp
 
 
 def fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, data_dir, f"fold_predictions/version={VERSION}", FOLD_PREDICTIONS).select("experiment", "selector", "seed", "fold",
-                                                                "Sample_ID", "label", "score")
+    """The held-out predictions of the successful runs' outer folds."""
+    runs = ok_runs(spark, data_dir)
+    rows = _stored(spark, data_dir, f"fold_predictions/version={VERSION}", FOLD_PREDICTIONS)
+    return rows.join(runs, RP.RUN, "left_semi").select(*RP.RUN, "fold", "Sample_ID", "label", "score")
 
 
 HOLDOUT_PREDICTIONS = "experiment string, selector string, seed int, Sample_ID string, label int, score double"
@@ -92,9 +88,8 @@ HOLDOUT_PREDICTIONS = "experiment string, selector string, seed int, Sample_ID s
 
 def holdout_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC and precision-recall curves of every successful run's holdout predictions."""
-    scored = _stored(spark, data_dir, f"holdout_predictions/version={VERSION}", HOLDOUT_PREDICTIONS)
-    done = stored_runs(spark, data_dir).where("status = 'ok'").select(*RP.RUN).distinct()
-    return RP.holdout_curves(scored.join(done, RP.RUN, "left_semi"))
+    runs = ok_runs(spark, data_dir)
+    return RP.holdout_curves(_stored(spark, data_dir, f"holdout_predictions/version={VERSION}", HOLDOUT_PREDICTIONS).join(runs, RP.RUN, "left_semi"))
 
 
 def pooled_fold_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,41 +100,44 @@ def degenerate_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.degenerate_folds(fold_predictions(spark, data_dir))
 
 
-DEBUG_SCHEMA = ("experiment string, selector string, seed int, n_trees int, score_count bigint, score_min double, "
-                "score_max double, score_mean double, score_std double, median_accuracy double, degenerate_folds int, "
-                "leaf_patterns bigint, max_depth int, min_child_weight int, train_accuracy double, n_important int")
+def ok_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of the stored runs that succeeded."""
+    return stored_runs(spark, data_dir).where("status = 'ok'").select(*RP.RUN).distinct()
+
+
+def side_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """What the successful runs stored under ``name``, with their keys."""
+    runs = ok_runs(spark, data_dir)  # before the table is read: it may be stored only now
+    return _stored(spark, data_dir, f"{name}/version={VERSION}", f"experiment string, selector string, seed int, {schema}").join(runs, RP.RUN, "left_semi")
 
 
 def run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stored ok run: tree count, training-score spread, median-threshold accuracy, degenerate folds,
-    leaf patterns, depth, child weight, training accuracy and positive importances."""
-    runs = stored_runs(spark, data_dir).where("status = 'ok'").collect()
-    if not runs:
-        return spark.createDataFrame([], DEBUG_SCHEMA)
-    _, cohorts = study_jobs.experiment_cohorts(spark, data_dir)
-    degenerate = {(r["experiment"], r["selector"], r["seed"]): r["n"] for r in
-                  RP.degenerate_folds(fold_predictions(spark, data_dir)).groupBy(*RP.RUN)
-                  .agg(F.count_if("degenerate").cast("int").alias("n")).collect()}
-    out = []
-    for run in runs:
-        key = (run["experiment"], run["selector"], run["seed"])
-        model = PipelineModel.load(model_jobs.run_model_path(sweep_root(spark, data_dir), *key, VERSION))
-        split = SP.stratified_holdout(cohorts[key[0]].rows, 0.25, key[2])
-        train = split.where("split = 'train'").drop("split")
-        scored = MD.score(model, train, ["label"]).checkpoint(eager=True)
-        st = scored.agg(F.count("score").alias("c"), F.min("score").alias("lo"), F.max("score").alias("hi"),
-                        F.avg("score").alias("m"), F.stddev_pop("score").alias("sd"),
-                        F.median("score").alias("med"),
-                        F.avg(((F.col("score") > 0.5).cast("int") == F.col("label")).cast("double")).alias("acc")).first()
-        med_acc = scored.agg(F.avg(((F.col("score") > F.lit(st["med"])).cast("int") == F.col("label"))
-                                   .cast("double"))).first()[0]
-        gbt = MD.classifier_of(model)
-        leaves = MD.leaf_patterns(model, train).first()
-        n_imp = int(sum(1 for v in gbt.featureImportances.toArray() if v > 0))
-        out.append((*key, len(gbt.trees), st["c"], st["lo"], st["hi"], st["m"], st["sd"], med_acc,
-                    degenerate.get(key, 0), leaves["leaf_vectors"], gbt.getMaxDepth(), gbt.getMinInstancesPerNode(),
-                    st["acc"], n_imp))
-    return spark.createDataFrame(out, DEBUG_SCHEMA)
+    """Per successful run what was noted of its final model when it was trained, and its degenerate folds."""
+    degenerate = RP.degenerate_folds(fold_predictions(spark, data_dir)).groupBy(*RP.RUN).agg(F.count_if("degenerate").cast("int").alias("degenerate_folds"))
+    return side_table(spark, data_dir, "run_statistics", study_jobs.STATISTICS_SCHEMA).join(degenerate, RP.RUN, "left")
+
+
+def holdout_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout results of the successful runs."""
+    return side_table(spark, data_dir, "holdout_runs", study_jobs.STORED_RUN_SCHEMA.split("seed int, ")[1])
+
+
+def selection_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each selector kept each feature, over the outer folds of all its runs."""
+    return RP.selection_stability(side_table(spark, data_dir, "selected_features", study_jobs.SELECTED_SCHEMA))
+
+
+def selector_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout AUC of the models on selected features against their twins on every predictor."""
+    return RP.selector_benefit(holdout_runs(spark, data_dir))
+
+
+def fold_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How each outer fold of every run performed on its held-out samples; the class reports are written beside it."""
+    predictions = fold_predictions(spark, data_dir).checkpoint(eager=True)
+    M.class_report(predictions.withColumn("predicted", M.threshold(F.col("score"))), [*RP.RUN, "fold"]).write.mode("overwrite").parquet(
+        f"{out_dir or work_dir(spark, 'fold_report')}/class_report")
+    return RP.fold_report(predictions, side_table(spark, data_dir, "fold_results", study_jobs.FOLD_SCHEMA))
 
 
 def model_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ under a version and subversion, so a stopped sweep resumes where it stopped.
 from __future__ import annotations
 
 import traceback
-import warnings
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 from functools import reduce
@@ -31,7 +30,7 @@ from cohortlab.operators import selection as S
 from cohortlab.operators import splits as SP
 from cohortlab.operators import tree_search as TS
 from cohortlab.plans import cohort_jobs, model_jobs, site_jobs
-from cohortlab.session import checkpoint_root, store_dir, work_dir
+from cohortlab.session import checkpoint_root, path_exists, store_dir, work_dir
 from cohortlab.sources import results as R
 
 SEEDS = tuple(range(42, 142))
@@ -96,7 +95,7 @@ def select_features(selector: str | None, train: DataFrame, numeric: list[str],
     if selector == "variable_features":
         t = S.by_variance(train, present)
     elif selector == "absolute_PCA":
-        t = S.by_pca(train, present)
+        t = S.by_pca(S.fill_medians(train.select("Sample_ID", "label", *present), present), present)
     elif selector == "mrmr":
         t = S.by_mrmr(train, present).withColumn("selected", F.lit(True))
     elif selector == "ElasticNet":
@@ -297,17 +296,34 @@ def consensus_parameters(spark: SparkSession, data_dir: str, budget: StudyBudget
     return B.consensus_parameters(spark.createDataFrame(res.fold_results, FOLD_SCHEMA))
 
 
-RUN_SCHEMA = "experiment string, selector string, seed int, algorithm string, auc double, status string, error string"
+VERSION, SUBVERSION = "v1", "s1"
+#: What a report trains where no run is stored yet: one seed, without selection and with the quickest selector that looks at the label.
+FIRST_SEEDS, FIRST_SELECTORS = (42,), (None, "mrmr")
+
+
+def stored_runs(spark: SparkSession, out: str, version: str = VERSION, subversion: str = SUBVERSION) -> DataFrame:
+    """The run rows of a sweep, each kept in a folder of its own; no rows where nothing is stored."""
+    path = f"{out}/runs/version={version}/subversion={subversion}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], R.RUN_SCHEMA)
+    return spark.read.schema(R.RUN_SCHEMA).option("basePath", path).parquet(path).select(*R.RUN_COLUMNS)
+
+
+def study_runs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The stored runs over ``data_dir``; where there are none, the study's first ones are trained and stored."""
+    out = out or store_dir(spark, "experiment_sweep", data_dir)
+    runs = stored_runs(spark, out)
+    return sweep(spark, data_dir, out, FIRST_SEEDS, selectors=FIRST_SELECTORS) if runs.isEmpty() else runs
 
 
 def sweep(spark: SparkSession, data_dir: str, out: str, seeds=SEEDS, budget: StudyBudget | None = None,
-          version: str = "v1", subversion: str = "s1", only: tuple | None = None) -> DataFrame:
-    """Every experiment x selector x seed (or the experiments in ``only``); failed runs recorded;
-    runs already stored are skipped."""
+          version: str = VERSION, subversion: str = SUBVERSION, only: tuple | None = None, selectors: tuple | None = None) -> DataFrame:
+    """Every experiment x selector x seed (or the experiments in ``only`` and their ``selectors``), several side by side; failed
+    runs recorded; runs already stored are skipped."""
     budget = budget or StudyBudget()
     exps, cohorts = experiment_cohorts(spark, data_dir)
     exps = [e for e in exps if only is None or e.name in only]
-    done = R.stored_runs(spark, out, version, subversion)
+    done = {tuple(r) for r in stored_runs(spark, out, version, subversion).select("experiment", "selector", "seed").collect()}
     for e in exps:
         if cohorts[e.name].error is None:
             cohorts[e.name].rows = cohorts[e.name].rows.checkpoint(eager=True)
@@ -326,11 +342,14 @@ def sweep(spark: SparkSession, data_dir: str, out: str, seeds=SEEDS, budget: Stu
             return (e.name, name, seed, "boosted_trees", None, "failed", message)
 
     # All selectors of a seed before the next seed, so that a stopped sweep can already be compared.
-    todo = [(e, s, int(seed)) for seed in seeds for e in exps for s in e.selectors if (e.name, s or "none", int(seed)) not in done]
+    todo = [(e, s, int(seed)) for seed in seeds for e in exps for s in e.selectors
+            if (selectors is None or s in selectors) and (e.name, s or "none", int(seed)) not in done]
     with ThreadPoolExecutor(max_workers=budget.concurrency) as pool:
         for found in as_completed([pool.submit(run, *r) for r in todo]):
-            R.append_run(spark, out, version, subversion, spark.createDataFrame([found.result()], RUN_SCHEMA))
-    return R.read_results(spark, out, version, subversion)
+            row = found.result()
+            spark.createDataFrame([row], R.RUN_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+                run_path(out, "runs", f"{version}/subversion={subversion}", *row[:3]))
+    return stored_runs(spark, out, version, subversion)
 
 
 def experiment_sweep(spark: SparkSession, data_dir: str, seeds=SEEDS, budget: StudyBudget | None = None,
@@ -343,12 +362,10 @@ def experiment_sweep(spark: SparkSession, data_dir: str, seeds=SEEDS, budget: St
 def score_new_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load a run's saved final model and score its experiment's cohort rows built without the label filter."""
     out = out_dir or store_dir(spark, "experiment_sweep", data_dir)
-    runs = R.read_results(spark, out, "v1", "s1").where("status = 'ok'").orderBy("experiment", "selector", "seed")
-    run = runs.first()
+    run = study_runs(spark, data_dir, out).where("status = 'ok'").orderBy("experiment", "selector", "seed").first()
     if run is None:
-        warnings.warn(f"no trained model is stored for {data_dir}; run experiment_sweep first", stacklevel=2)
         return spark.createDataFrame([], "Sample_ID string, score double, predicted int")
-    model = TS.Committee.load(spark, run_path(out, "models", "v1", run["experiment"], run["selector"], run["seed"]))
+    model = TS.Committee.load(spark, run_path(out, "models", VERSION, run["experiment"], run["selector"], run["seed"]))
     exps = [e for e in C.load_experiments(spark, data_dir) if e.name == run["experiment"]]
     inputs = C.load_inputs(spark, data_dir)
     rows = unlabelled_cohort(inputs, exps[0])

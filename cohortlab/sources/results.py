@@ -1,8 +1,7 @@
 """Run results stored as Parquet partitioned by version and subversion.
 
-Each run is appended as its own small file; a run already present is never
-redone, and rewriting a version and subversion replaces only that partition
-(dynamic partition overwrite).
+Rewriting a version and subversion replaces only that partition (dynamic
+partition overwrite).
 """
 
 from __future__ import annotations
@@ -22,15 +21,15 @@ def results_path(root: str) -> str:
 
 def write_results(runs: DataFrame, root: str, version: str, subversion: str) -> None:
     """Replace the stored rows of one version and subversion with ``runs``; other partitions stay."""
+    if runs.isEmpty():  # a dynamic overwrite would leave the partition as it is
+        part = f"{results_path(root)}/version={version}/subversion={subversion}"
+        if path_exists(runs.sparkSession, part):
+            runs.select(*RUN_COLUMNS).write.mode("overwrite").parquet(part)
+        return
     (runs.withColumn("version", F.lit(version)).withColumn("subversion", F.lit(subversion))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version", "subversion").parquet(results_path(root)))
 
 
-def append_run(spark: SparkSession, root: str, version: str, subversion: str, run: DataFrame) -> None:
-    (run.withColumn("version", F.lit(version)).withColumn("subversion", F.lit(subversion)).coalesce(1)
-     .write.mode("append").partitionBy("version", "subversion").parquet(results_path(root)))
-
-
 def read_results(spark: SparkSession, root: str, version: str, subversion: str) -> DataFrame:
     """Rows stored under one version and subversion (partition-pruned read); empty when absent."""
     part = f"{results_path(root)}/version={version}/subversion={subversion}"
@@ -41,11 +40,6 @@ def read_results(spark: SparkSession, root: str, version: str, subversion: str)
     return df.select(*RUN_COLUMNS)
 
 
-def stored_runs(spark: SparkSession, root: str, version: str, subversion: str) -> set:
-    return {(r["experiment"], r["selector"], r["seed"])
-            for r in read_results(spark, root, version, subversion).select("experiment", "selector", "seed").collect()}
-
-
 def partition_counts(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, results_path(root)):
         return spark.createDataFrame([], "version string, subversion string, n_rows bigint")

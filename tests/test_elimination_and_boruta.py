@@ -34,14 +34,6 @@ FEATURES = ["f_strong", "f_weak", "f_noise1", "f_noise2", "f_const"]
 SCHEMA = "Sample_ID string, label int, f_strong double, f_weak double, f_noise1 double, f_noise2 double, f_const double"
 
 
-def _pairwise_auc(scores, labels):
-    pos = [s for s, y in zip(scores, labels) if y == 1]
-    neg = [s for s, y in zip(scores, labels) if y == 0]
-    if not pos or not neg:
-        return None
-    return sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg) / (len(pos) * len(neg))
-
-
 def _brute_elimination(x, y, names, stop=1):
     """Least squares with intercept on the rows themselves (centred, so a constant column gets slope 0),
     dropping the smallest squared slope."""
@@ -73,9 +65,9 @@ def test_elimination_matches_brute_force(spark):
         tr, te = fold != f, fold == f
         steps, _ = _brute_elimination(x[tr], y[tr], names)
         for size, w in steps:
-            auc = _pairwise_auc(list(x[te] @ w), list(y[te]))
-            per_size.setdefault(size, []).append(auc)
-    mean = {s: np.mean([a for a in v if a is not None]) for s, v in per_size.items()}
+            predicted = x[te] @ w + y[tr].mean() - x[tr].mean(axis=0) @ w
+            per_size.setdefault(size, []).append(1 - ((y[te] - predicted) ** 2).sum() / ((y[te] - y[te].mean()) ** 2).sum())
+    mean = {s: np.mean(v) for s, v in per_size.items()}
     best = min(mean, key=lambda s: (-round(mean[s], 12), s))
     _, last = _brute_elimination(x, y, names, stop=best)
     want = {(f, max(1, last[f] - best + 1), last[f] <= best) for f in names}
