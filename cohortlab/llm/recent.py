@@ -21,7 +21,7 @@ class RecentValues:
 
     _in_use: RecentValues | None = None
 
-    def __init__(self, compute: Callable[[Sequence[str]], Iterable], max_bytes: int = 100_000_000):
+    def __init__(self, compute: Callable[[Sequence[str]], Iterable], max_bytes: int = 160_000_000):
         self._compute, self._max = compute, max_bytes
         self._known: dict[str, object] = {}
         self._bytes = 0
