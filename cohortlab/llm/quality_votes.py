@@ -2,7 +2,7 @@
 
 Rules look at counts of a text and vote that it is good or bad, or abstain.
 Expectation-maximisation over the votes of all documents estimates how often
-each rule votes either way on good and on bad documents, without labels.  A
+each rule is right about good documents and about each kind of bad ones, without labels.  A
 document stays if its posterior probability of being good is high enough, so a
 single doubtful sign doesn't remove it.  Everything runs as DataFrame
 functions; the driver sees one count for each pattern of votes.
@@ -11,6 +11,9 @@ functions; the driver sees one count for each pattern of votes.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -21,9 +24,10 @@ SPACES = " \t\n\x0b\f\r"
 #: Words in a window that counts as repeated.
 WINDOW = 5
 GOOD, BAD, ABSTAIN = 1, -1, 0
-#: Largest share of good documents that a rule may be taken to call bad.  Without it, the estimate can take one frequent
-#: kind of bad text for good, since different kinds seldom meet in a document.
-MOST_WRONG = 0.001
+#: The logarithm of the chance of what doesn't happen.
+NEVER = -200.0
+#: How good a document with a bad vote is taken to be before the first round.  Starts from 0.01 to 0.3 give the same verdicts.
+DOUBT = 0.1
 
 
 def let(value: Column, use) -> Column:
@@ -87,36 +91,76 @@ def votes() -> dict[str, Column]:
     }
 
 
-def estimate(patterns: list[tuple[tuple[int, ...], int]], rules: int, rounds: int = 100) -> tuple[float, list[dict[int, float]]]:
+@dataclass
+class VoteModel:
+    """Logarithms of the share of each kind of document, good ones first, and of the chance of each vote of each rule in it."""
+
+    shares: list[float]
+    chances: list[list[dict[int, float]]]
+
+    def quality(self, cast: Sequence[int]) -> float:
+        """The posterior probability that a document with these votes is good."""
+        return self.posterior(cast)[0]
+
+    def posterior(self, cast: Sequence[int]) -> list[float]:
+        logs = [share + sum(chance[v] for chance, v in zip(chances, cast, strict=True))
+                for share, chances in zip(self.shares, self.chances, strict=True)]
+        weights = [math.exp(x - max(logs)) for x in logs]
+        return [w / sum(weights) for w in weights]
+
+
+def estimate(patterns: Sequence[tuple[tuple[int, ...], int]], rules: int, rounds: int = 500) -> VoteModel:
     """Expectation-maximisation over counted patterns of votes.
 
-    Returns the log odds of a good document before any vote, and for each rule
-    what each vote adds to them.  It starts from the documents without a bad
-    vote as the good ones.  An abstention says nothing, and neither does a rule
-    that never votes: half a document is added to every count.
+    Bad texts differ in kind: one is full of symbols, another repeats itself,
+    so rules agree on some and not on others.  A document is good, or of a kind
+    of bad text that one of the rules is there to find and always votes
+    against.  How often the other rules vote either way or abstain on that
+    kind, and how often each is wrong about good documents, is estimated.
+
+    A bad vote without the company that it usually has thus turns out to be a
+    mistake.  Votes alone can't tell a kind that only one rule ever notices
+    from mistakes of that rule; there the start decides, which trusts the rule.
     """
-    good = [0.0 if BAD in votes_ else 1.0 for votes_, _ in patterns]
+    belongs = []
+    for cast, _ in patterns:
+        against = [float(v == BAD) for v in cast]
+        good = DOUBT if any(against) else 1.0
+        belongs.append([good] + [(1 - good) * a / max(1.0, sum(against)) for a in against])
     for _ in range(rounds):
-        n_good = 1 + sum(g * n for g, (_, n) in zip(good, patterns, strict=True))
-        n_bad = 1 + sum((1 - g) * n for g, (_, n) in zip(good, patterns, strict=True))
-        adds = []
-        for j in range(rules):
-            seen = {v: [0.5, 0.5] for v in (GOOD, BAD)}
-            for g, (votes_, n) in zip(good, patterns, strict=True):
-                if votes_[j] != ABSTAIN:
-                    seen[votes_[j]][0] += g * n
-                    seen[votes_[j]][1] += (1 - g) * n
-            wrong = min(MOST_WRONG, seen[BAD][0] / (seen[GOOD][0] + seen[BAD][0]))
-            caught = max(MOST_WRONG, seen[BAD][1] / (seen[GOOD][1] + seen[BAD][1]))
-            adds.append({ABSTAIN: 0.0, BAD: math.log(wrong / caught), GOOD: math.log((1 - wrong) / (1 - caught))})
-        prior = math.log(n_good / n_bad)
-        odds = [prior + sum(a[v] for a, v in zip(adds, votes_, strict=True)) for votes_, _ in patterns]
-        updated = [1 / (1 + math.exp(-max(-500.0, min(500.0, x)))) for x in odds]
-        change = max((abs(a - b) for a, b in zip(good, updated, strict=True)), default=0)
-        good = updated
+        model = _fit(patterns, belongs, rules)
+        updated = [model.posterior(cast) for cast, _ in patterns]
+        change = max((abs(a - b) for x, y in zip(belongs, updated, strict=True) for a, b in zip(x, y, strict=True)), default=0)
+        belongs = updated
         if change < 1e-6:
             break
-    return prior, adds
+    return _fit(patterns, belongs, rules)
+
+
+def _fit(patterns: Sequence[tuple[tuple[int, ...], int]], belongs: list[list[float]], rules: int) -> VoteModel:
+    """The most likely model if each pattern's documents belong to the kinds in these shares."""
+    shares, chances, least = [], [], 1e-3  # a trace of a document for each vote, so that no logarithm is of 0
+    for kind in range(rules + 1):
+        counts = [{v: least for v in (GOOD, BAD, ABSTAIN)} for _ in range(rules)]
+        for (cast, n), share in zip(patterns, belongs, strict=True):
+            for j, v in enumerate(cast):
+                counts[j][v] += n * share[kind]
+        total = sum(n * share[kind] for (_, n), share in zip(patterns, belongs, strict=True)) + 3 * least
+        shares.append(math.log(total))
+        chances.append([{v: math.log(c / total) for v, c in each.items()} for each in counts])
+        if kind:
+            chances[kind][kind - 1] = {BAD: 0.0, GOOD: NEVER, ABSTAIN: NEVER}
+    return VoteModel(shares, chances)
+
+
+def quality_column(model: VoteModel, rules: Sequence[str]) -> Column:
+    """``VoteModel.quality`` as a column over the rules' votes."""
+    def log(kind: int) -> Column:
+        parts = [F.when(F.col(rule) == GOOD, c[GOOD]).when(F.col(rule) == BAD, c[BAD]).otherwise(c[ABSTAIN])
+                 for rule, c in zip(rules, model.chances[kind], strict=True)]
+        return reduce(Column.__add__, parts, F.lit(model.shares[kind]))
+
+    return 1 / reduce(Column.__add__, [F.exp(log(kind) - log(0)) for kind in range(1, len(model.shares))], F.lit(1.0))
 
 
 def judge_quality(docs: DataFrame, least: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -133,10 +177,7 @@ def judge_quality(docs: DataFrame, least: float = 0.5, id_col: str = "doc_id", t
     text_counts(docs, id_col, text_col).select("*", *[v.alias(k) for k, v in votes().items()]).write.parquet(f"{path}/votes")
     voted, rules = spark.read.parquet(f"{path}/votes"), [*votes()]
     patterns = [(tuple(r[k] for k in rules), r["count"]) for r in voted.groupBy(*rules).count().collect()]  # 3 to the power of the rules at most
-    prior, adds = estimate(sorted(patterns), len(rules))
-    odds = F.lit(prior)
-    for rule, add in zip(rules, adds, strict=True):
-        odds = odds + F.when(F.col(rule) == GOOD, add[GOOD]).when(F.col(rule) == BAD, add[BAD]).otherwise(add[ABSTAIN])
+    model = estimate(sorted(patterns), len(rules))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return voted.withColumn("quality", 1 / (1 + F.exp(-odds))).withColumn("base_failed", failed).withColumn(
+    return voted.withColumn("quality", quality_column(model, rules)).withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (F.col("quality") >= least))
