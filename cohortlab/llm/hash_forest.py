@@ -24,10 +24,8 @@ from cohortlab.session import work_dir
 TREES, CHARACTERS, PROJECTIONS = 96, 8, 8
 #: Vectors of a shard, and queries that meet it in one task.
 SHARD_ROWS, QUERY_ROWS = 16_384, 4_096
-#: A query ascends until the vectors it meets, repeats in several trees included, are this share of the shard.
-VISITED = 0.45
-#: Shards up to this size are candidates as a whole: all trees are at their roots.
-SMALL = 4_000
+#: A query ascends until it has met so many vectors, repeats in several trees included.
+VISITED = 7_000
 
 
 class HashForest:
@@ -56,9 +54,6 @@ class HashForest:
     def candidates(self, queries: np.ndarray):
         """For each query the positions of its candidates."""
         n = len(self.vectors)
-        if n <= SMALL:
-            yield from (np.arange(n) for _ in queries)
-            return
         strings = self.strings(queries)
         # Where the vectors with a common prefix begin and end in each tree, from whole strings up to the root.
         ends = np.empty((CHARACTERS + 1, 2, TREES, len(queries)), dtype=np.int64)
@@ -69,11 +64,12 @@ class HashForest:
                 ends[up, 1, tree] = np.searchsorted(self._sorted[tree], low[tree] + (1 << 4 * up))
         found = ends[:, 1] - ends[:, 0]
         for q in range(len(queries)):
-            enough = int(np.argmax(found[:, :, q].sum(axis=1) >= VISITED * n))
+            total = found[:, :, q].sum(axis=1)
+            enough = int(np.argmax(total >= VISITED)) if total[-1] >= VISITED else CHARACTERS
             # The trees go up to the last level one after the other, and stop once there are enough.
             below = found[enough - 1, :, q] if enough else np.zeros(TREES, dtype=np.int64)
             gained = below.sum() + np.cumsum(found[enough, :, q] - below)
-            up = np.where(np.arange(TREES) <= np.searchsorted(gained, VISITED * n), enough, max(0, enough - 1))
+            up = np.where(np.arange(TREES) <= np.searchsorted(gained, VISITED), enough, max(0, enough - 1))
             met = np.zeros(n, dtype=bool)
             for tree, level in enumerate(up.tolist()):
                 met[self._order[tree, ends[level, 0, tree, q]:ends[level, 1, tree, q]]] = True
