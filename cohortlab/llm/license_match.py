@@ -1,10 +1,11 @@
 """License notices found word by word and weighed by conditional compression.
 
-Passages around words such as "license" are compared with every known wording.
-Those that differ by little, and never in a number or in a word that tells
-licenses apart, are reported with the exact differences.  A passage that repeats
-a notice compresses much better when the compressor knows the notice already:
-what the wording saves as raw dictionary decides between equal candidates.
+A passage that repeats a notice compresses much better when the compressor knows
+the notice already.  So the passage around a word such as "license" is compressed
+with each known wording as raw dictionary, and the wordings are ranked by the
+bytes that they save.  The first of them that the text repeats word by word, with
+few differences and none in a number or in a word that tells licenses apart, is
+reported with the exact differences.
 """
 
 from __future__ import annotations
@@ -65,11 +66,24 @@ class NoticeFinder:
             return self._alone
         return zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
-    def saved(self, notice: tuple[str, ...], passage: list[str]) -> float:
-        """The bytes that the notice saves on the passage, as a share of the passage's size."""
+    def saved(self, notice: tuple[str, ...], passage: list[str]) -> tuple[int, float]:
+        """The bytes that the notice saves on the passage, and their share of the passage's compressed size."""
         raw = " ".join(passage).encode()
         alone = len(self._alone.compress(raw))
-        return (alone - len(self._given(notice).compress(raw))) / alone
+        fewer = alone - len(self._given(notice).compress(raw))
+        return fewer, fewer / alone
+
+    def ranked(self, words: list[str], cue: int) -> list[tuple[int, float, str, tuple[str, ...], int]]:
+        """Bytes saved, their share, license, wording and allowed differences, most bytes first.
+
+        Left out are wordings with more words that the text has nowhere near
+        than they may have differences: they can't be confirmed.
+        """
+        there, found = set(words), []
+        for name, notice, different, slack in self._notices:
+            if len(different - there) <= slack:
+                found.append((*self.saved(notice, words[max(0, cue - len(notice)):cue + len(notice)]), name, notice, slack))
+        return sorted(found, key=lambda x: (-x[0], -len(x[3]), x[2], x[3]))
 
     @staticmethod
     def compare(notice: tuple[str, ...], slack: int, words: list[str], cue: int) -> tuple[int, int, list[str], list[str]] | None:
@@ -109,8 +123,7 @@ class NoticeFinder:
         """The notices of a text, in its order.
 
         Each cue behind the notice before it gives the notice around it that
-        has most words in common with the text, of these the one with the fewest
-        differences, then the one that saves most bytes.
+        saves most bytes, of those that the exact wording confirms.
         """
         spans = [m.span() for m in WORD.finditer(text)]
         found, at, free, covered = [], 0, 0, 0
@@ -121,21 +134,16 @@ class NoticeFinder:
                 at += 1
             low = max(free, at - self._around)
             words = [plain(text[a:b]) for a, b in spans[low:at + self._around]]
-            there, places = set(words), []
-            for name, notice, different, slack in self._notices:
-                if len(different - there) > slack or not (place := self.compare(notice, slack, words, at - low)):
+            for _, saved, name, notice, slack in self.ranked(words, at - low):
+                if not (place := self.compare(notice, slack, words, at - low)):
                     continue
                 start, end, missing, added = place
-                last = spans[low + end - 1][1]
-                if name in self._versioned and VERSION.match(text, last):
+                covered_to = spans[low + end - 1][1]
+                if name in self._versioned and VERSION.match(text, covered_to):
                     continue
-                saved = self.saved(notice, words[max(0, at - low - len(notice)):at - low + len(notice)])
-                places.append((len(missing) - len(notice), len(missing) + len(added), -saved, name, low + end, {
-                    "license": name, "start": spans[low + start][0], "end": last, "saved": saved, "missing": missing, "added": added}))
-            if places:
-                *_, free, notice = min(places, key=lambda p: p[:4])
-                found.append(notice)
-                covered = notice["end"]
+                found.append({"license": name, "start": spans[low + start][0], "end": covered_to, "saved": saved, "missing": missing, "added": added})
+                free, covered = low + end, covered_to
+                break
         return found
 
 
