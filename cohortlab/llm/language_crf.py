@@ -23,6 +23,8 @@ from cohortlab.llm.recent import RecentValues
 UNDETERMINED = "und"
 #: Most documents of each language that the model is fitted on, and the characters that each gives to it.
 TRAINED_ON, PASSAGE = 400, 2_000
+#: Parts of a language's documents that are searched for training documents side by side.
+PARTS = 256
 #: Hashed features; words of each language in the lexicon.
 FEATURES, LEXICON = 1 << 16, 2_000
 #: Training sequences join pieces of passages, so that they switch languages.
@@ -200,12 +202,18 @@ class Labeller:
 def train(labelled: DataFrame) -> LanguageModel | None:
     """Fits a model on at most ``TRAINED_ON`` rows (``doc_id``, ``text``, ``lang``) of each language, chosen by a hash.
 
-    Rows without text or language are passed over.
+    A long text gives a passage from a place that its hash chooses.  Rows
+    without text or language are passed over.
     """
+    start = F.pmod(F.xxhash64(F.lit(11), "text"), F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1).cast("int") + 1
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(
-        F.col("lang").cast("string").alias("lang"), F.substring("text", 1, PASSAGE).alias("text"), F.xxhash64(F.lit(7), "doc_id").alias("at"))
-    first = Window.partitionBy("lang").orderBy("at", "text")
-    chosen = rows.withColumn("place", F.row_number().over(first)).where(F.col("place") <= TRAINED_ON)
+        F.col("lang").cast("string").alias("lang"), F.substring("text", start, F.lit(PASSAGE)).alias("text"), F.xxhash64(F.lit(7), "doc_id").alias("at"))
+
+    def first(found: DataFrame, *groups: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy("at", "text"))
+        return found.withColumn("place", place).where(F.col("place") <= TRAINED_ON).drop("place")
+
+    chosen = first(first(rows.withColumn("part", F.pmod("at", F.lit(PARTS))), "lang", "part"), "lang")
     return fit(sorted((r.lang, r.text) for r in chosen.select("lang", "text").collect()))
 
 
