@@ -96,6 +96,7 @@ def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     Rows that share a ``doc_id`` are taken alike, as often as the one taken most.
     """
     copies = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
-    return (
-        docs.join(copies, F.col("doc_id").cast("long").eqNullSafe(F.col("taken_id")))
-        .withColumn("taken_copy", F.explode(F.sequence(F.lit(1), "taken_copies"))).select(*[docs[c] for c in docs.columns]))
+    # The row travels as one value, so that its columns may have any names.
+    taken = docs.join(copies, docs["doc_id"].cast("long").eqNullSafe(copies["taken_id"])).select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("document"), F.explode(F.sequence(F.lit(1), copies["taken_copies"])))
+    return taken.select("document.*")

@@ -42,10 +42,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     pairs = docs.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("id"), text_key.alias("text_key")).agg(F.count("*").alias("n"))
     pairs.orderBy("id", "text_key").withColumn("document_number", F.monotonically_increasing_id()).write.parquet(path)
     numbers = spark.read.parquet(path)
-    numbered = docs.join(numbers, (docs["doc_id"] == numbers["id"]) & (text_key == numbers["text_key"]), "left").select(
-        docs["*"], "document_number")
+    number = "document_number"
+    while number in docs.columns:
+        number += "_"
+    numbered = docs.join(numbers, (docs["doc_id"] == numbers["id"]) & (F.xxhash64(docs["text"]) == numbers["text_key"]), "left").select(
+        docs["*"], numbers["document_number"].alias(number))
     repeated = numbers.where("n > 1").select(F.col("document_number").alias("repeated_id"))
-    return _first_of_copies(numbered, "document_number", repeated).drop("document_number")
+    return _first_of_copies(numbered, number, repeated).drop(number)
 
 
 def _first_of_copies(docs: DataFrame, id_col: str, repeated: DataFrame) -> DataFrame:

@@ -99,6 +99,32 @@ def test_text_counts_equal_brute_force(spark, docs):
     assert all(r.base_failed == (r.n_words < 10 or 100 * r.n_repeat_words > 20 * r.n_words) and not (r.base_failed and r.kept) for r in got)
 
 
+def test_quality_weighs_rules_by_the_company_of_their_votes(spark):
+    """Made-up votes of four rules: three agree on one kind of bad text, the fourth alone sees another, and each errs at times."""
+    draw, votes = np.random.default_rng(2), []
+    for kind, n in (("good", 6000), ("repeats", 600), ("symbols", 300)):
+        bad = {"good": (0.01, 0.002, 0.002, 0.0), "repeats": (0.95, 0.95, 0.95, 0.0), "symbols": (0.01, 0.002, 0.002, 1.0)}[kind]
+        votes += [(kind, tuple(-1 if x < p else 0 if y < 0.05 else 1 for x, y, p in zip(*draw.random((2, 4)), bad, strict=True))) for _ in range(n)]
+    patterns = Counter(v for _, v in votes)
+    model = quality_votes.estimate(sorted(patterns.items()), 4)
+    assert model.quality((-1, 1, 1, 1)) > 0.5 > model.quality((-1, -1, -1, 1)) and model.quality((1, 1, 1, -1)) < 0.5
+    assert np.mean([(model.quality(v) >= 0.5) == (kind == "good") for kind, v in votes]) > 0.99
+    # Bayes' rule document by document gives the same posterior, and counting with it gives the model back.
+    belongs = []
+    for _, cast in votes:
+        weights = [np.exp(share) * np.prod([np.exp(c[v]) for c, v in zip(chances, cast, strict=True)])
+                   for share, chances in zip(model.shares, model.chances, strict=True)]
+        belongs.append(np.array(weights) / sum(weights))
+        assert abs(belongs[-1][0] - model.quality(cast)) < 1e-9
+    for rule in range(4):
+        wrong = sum(b[0] for b, (_, cast) in zip(belongs, votes, strict=True) if cast[rule] == -1) / sum(b[0] for b in belongs)
+        assert abs(wrong - np.exp(model.chances[0][rule][-1])) < 1e-4
+    names = ["a", "b", "c", "d"]
+    table = spark.createDataFrame([*patterns], ", ".join(f"{n} int" for n in names))
+    for row in table.withColumn("quality", quality_votes.quality_column(model, names)).collect():
+        assert abs(row.quality - model.quality(row[:4])) < 1e-9
+
+
 def test_near_copies_equal_brute_force(spark):
     """Made-up texts: chains of ever more changed copies, exact copies, short and empty texts."""
     draw = np.random.default_rng(1)
@@ -178,6 +204,17 @@ def test_the_same_notice_twice():
     assert [(x["start"], x["added"]) for x in finder().find(text)] == [(3, ["known"]), (60, [])]
 
 
+def test_savings_rank_the_wordings_and_words_confirm_them():
+    """Made-up licenses, one worded like the start of another."""
+    known = license_match.NoticeFinder({"short": "under the terms of the harbour license", "other": "under the terms of the meadow license of 1999",
+                                        "long": "under the terms of the harbour license as printed by the town library board"})
+    words = license_match.word_list(text := "All maps are given away under the terms of the harbour license as printed by the town library board.")
+    ranked = known.ranked(words, words.index("license"))
+    assert [x[2] for x in ranked] == ["long", "short"] and ranked[0][0] > ranked[1][0] > 0
+    assert [x["license"] for x in known.find(text)] == ["long"]
+    assert [x["license"] for x in known.find("under the terms of the harbour license as read by the old town library")] == ["short"]
+
+
 @pytest.mark.parametrize("notice, name", [
     ("licensed under the MIT License", "MIT"), ("This project uses the MIT Licence.", "MIT"), ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
     ("you can redistribute it and/or modify it under the terms of the GNU General Public License", "GPL"),
@@ -197,6 +234,19 @@ def test_usual_wordings(notice, name):
     assert [x["license"] for x in found] == ([name] if name else [])
 
 
+def test_stages_keep_all_columns_whatever_their_names(spark):
+    """Made-up documents whose extra columns have the names that the stages use themselves."""
+    rows = [(i, f"{PROSE}{' '.join(f'w{i}x{k}' for k in range(60))}", "en", f"s{i % 2}", i, 5, "x", i) for i in range(8)] + [(7, PROSE + "other " * 2, "en", "s0", 1, 1, "y", 1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, taken_id long, taken_copies int, document_number string, n long")
+    for stage in (stages.identify_languages, stages.judge_quality, stages.drop_near_copies, stages.mix_sources):
+        for given in (table, table.limit(0)):
+            got = stage(spark, given, "")
+            assert got.columns == table.columns
+            assert {*map(tuple, got.collect())} <= {*rows} and (got.count() > 0) == (given is table)
+    assert stages.encode(spark, table, "").count() == len(rows)
+    assert stages.encode(spark, table.limit(0), "").count() == 0
+
+
 def test_empty_table(spark, docs):
     none = docs.limit(0)
     assert near_dedup.find_near_copies(none).count() == 0

@@ -43,3 +43,16 @@ def test_nearest_vectors(spark):
         found += len({r.vec_id for r in mine} & {*best})
     assert found >= 0.9 * 60 * 5
     assert hash_forest.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_forest_scores_part_of_its_vectors_and_finds_the_nearest():
+    """Made-up vectors without any groups, the hardest case; few vectors are met whole."""
+    draw = np.random.default_rng(5)
+    vectors = draw.standard_normal((12_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    asked, found, met = vectors[:60], 0, 0
+    for query, candidates in zip(asked, hash_forest.HashForest(vectors).candidates(asked), strict=True):
+        found += len({*np.argsort(-(vectors @ query))[:20]} & {*candidates})
+        met += len(candidates)
+    assert found >= 0.9 * 60 * 20 and met < 0.4 * 60 * len(vectors)
+    assert [len(c) for c in hash_forest.HashForest(vectors[:50]).candidates(asked[:2])] == [50, 50]
