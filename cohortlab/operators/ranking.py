@@ -64,3 +64,14 @@ def global_position(df: DataFrame, value: str, tiebreak: str, out: str = "positi
     ranked = running_sums(df.withColumn("_one", F.lit(1).cast("long")), keys or [], value, ["_one"],
                           descending=descending, tiebreak=[tiebreak], buckets=buckets, prefix="_pos")
     return ranked.withColumnRenamed("_pos_one", out).drop("_one")
+
+
+def group_medians(df: DataFrame, keys: list[str], value: str, tiebreak: str) -> DataFrame:
+    """Exact median of each group's values, from the rows in the middle; no task holds a whole group.
+
+    Even counts give the mean of both middle values.  Nulls don't count.
+    """
+    rows = df.where(F.col(value).isNotNull())
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    middle = (2 * F.col("_place")).between(F.col("_n"), F.col("_n") + 2)
+    return global_position(rows, value, tiebreak, "_place", keys=keys).join(sizes, keys).where(middle).groupBy(*keys).agg(F.avg(value).alias("median"))

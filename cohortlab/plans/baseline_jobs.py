@@ -13,21 +13,28 @@ TFX_CUTOFF = 0.03
 MEASUREMENTS = ("TFx_C1", "tumor_fraction", "FGA")
 
 
-def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC AUC of each baseline measurement for death within the survival cutoff.
+def baseline_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples at the first cycle: label (1 for death within the survival cutoff) and measurements.
 
     Joins outcome rows to first-cycle copy-number rows, both with a tumour
     fraction of at least 0.03; samples with several such copy-number rows are
-    left out.  A missing survival time counts as survival.  One row for each
-    measurement, over the samples that have it; the AUC is null when a class
-    is missing.
+    left out.  A missing survival time counts as survival.
     """
     outcomes = read_table(spark, data_dir, "outcome_sheet").distinct().where(F.col("TFx_C1") >= TFX_CUTOFF)
     burden = read_table(spark, data_dir, "genome_burden").distinct().where(
         (F.col("time_point") == "C1") & (F.col("tumor_fraction") >= TFX_CUTOFF))
     single = burden.groupBy("Sample_ID").agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in MEASUREMENTS[1:]]).where("n = 1")
     died = F.coalesce(F.col("survival_days") < L.SURVIVAL_CUTOFF_DAYS, F.lit(False)).cast("int")
-    cohort = outcomes.select("Sample_ID", "TFx_C1", died.alias("label")).join(single, "Sample_ID")
+    return outcomes.select("Sample_ID", "TFx_C1", died.alias("label")).join(single, "Sample_ID")
+
+
+def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC of each baseline measurement for death within the survival cutoff.
+
+    One row for each measurement, over the samples of the baseline cohort that
+    have it; the AUC is null when a class is missing.
+    """
+    cohort = baseline_cohort(spark, data_dir)
     values = F.explode(F.array(*[F.struct(F.lit(m).alias("feature"), F.col(m).alias("score")) for m in MEASUREMENTS]))
     rows = cohort.select("label", values.alias("m")).select("label", "m.*").where("score IS NOT NULL")
     every = spark.createDataFrame([(m,) for m in MEASUREMENTS], "feature string")

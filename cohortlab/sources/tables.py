@@ -154,6 +154,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 MAX_TEXT_COLUMNS = 1_000_000
 
 
+def read_cells(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """The cells of a delimited text export with a header, as unchanged text.
+
+    Quoted cells may hold separators, line breaks and doubled quotes.  A file
+    is therefore read by one task; large exports should come as several files.
+    """
+    return (spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True)
+            .option("maxColumns", MAX_TEXT_COLUMNS).option("inferSchema", False).option("mode", "FAILFAST").csv(path))
+
+
 def read_keyed_text(spark: SparkSession, path: str, sep: str = ",", key: str | None = None,
                     table: str | None = None) -> DataFrame:
     """Read a delimited text export with a header; its first column is the key (renamed ``key`` if given).
@@ -164,8 +174,7 @@ def read_keyed_text(spark: SparkSession, path: str, sep: str = ",", key: str | N
     when every non-missing cell is a decimal number, found with one aggregate
     over all columns; other columns stay text.
     """
-    raw = (spark.read.option("header", True).option("sep", sep).option("maxColumns", MAX_TEXT_COLUMNS)
-           .option("inferSchema", False).option("mode", "FAILFAST").csv(path))
+    raw = read_cells(spark, path, sep)
     first = raw.columns[0]
     key = key or first
     cols = [missing_token_to_null(F.col(f"`{c}`")).alias(key if c == first else c) for c in raw.columns]
