@@ -63,7 +63,7 @@ def approx_pathway_quartiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def transpose_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (batch, scored sample tag) with its sample id, cycle and one column per pathway."""
-    m = pathway_matrix(read_table(spark, data_dir, "pathway_scores").distinct())
+    m = pathway_matrix(read_table(spark, data_dir, "pathway_scores"))
     cols = [c for c in m.columns if c not in ("batch_id", "sample_tag")]
     return m.select("batch_id", "sample_tag", strip_id_tag(F.col("sample_tag")).alias("sample_id"),
                     extract_cycle(F.col("sample_tag")).alias("cycle"), *cols)

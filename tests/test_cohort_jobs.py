@@ -1,5 +1,6 @@
 import pytest
 
+from cohortlab.operators import cohort as C
 from cohortlab.plans import cohort_jobs as CJ
 from tests.oracle import assert_same, duck
 
@@ -24,3 +25,9 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, job, sql, folder):
     d = f"{data_root}/{folder}"
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_ids_on_very_many_rows_leave_before_a_join(spark):
+    ids = [("control",)] * (C.MANY_ROWS + 1) + [("a",), ("b",), ("b",)]
+    rows = spark.createDataFrame(ids, "Sample_ID string")
+    assert sorted(r[0] for r in C.without_frequent_keys(rows).collect()) == ["a", "b", "b"]

@@ -1,5 +1,6 @@
 import pytest
 
+from cohortlab.operators.cohort import pathway_matrix
 from cohortlab.plans import pathway_jobs as PJ
 from tests.oracle import assert_same, duck
 
@@ -30,3 +31,12 @@ def test_approx_quartiles_within_rank_error(spark, sf01):
         for p, q in ((0.25, g["q1"]), (0.5, g["q2"]), (0.75, g["q3"])):
             ranks = [i for i, v in enumerate(values) if v == q]
             assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= 0.01 * n + 1e-9
+
+
+def test_scores_move_once_to_become_a_row(spark):
+    scores = spark.createDataFrame([("b1", "s", "up", 1.0), ("b1", "s", "up", 1.0), ("b1", "s", "down", None), ("b2", "s", "down", 3.0)],
+                                   "batch_id string, sample_tag string, pathway string, score double")
+    matrix = pathway_matrix(scores)
+    assert matrix.columns == ["batch_id", "sample_tag", "down", "up"]
+    assert sorted(map(tuple, matrix.collect())) == [("b1", "s", None, 1.0), ("b2", "s", 3.0, None)]
+    assert matrix._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
