@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import ID_TAG_PATTERN, extract_cycle, strip_id_tag
-from cohortlab.operators.cohort import pathway_matrix
+from cohortlab.operators.cohort import pathway_matrix, pathway_names, scores_by_run
 from cohortlab.session import work_dir
 from cohortlab.sources.tables import read_table
 
@@ -21,14 +21,20 @@ def pathway_matrix_check(spark: SparkSession, data_dir: str, out_dir: str | None
     """Per sample tag: batches, rows, pathways covered, missing scores, completeness and repeats.
 
     Tags scored in more than one batch are written to a quarantine table.
-    Distinct counts are planned by Spark as a two-level aggregation, so the
-    pooled control tag (in every batch) never gathers in one task.
+    The pathways seen are bits of a few numbers, first of each run of a tag in a
+    batch, then of the tag, so the pooled control tag (in every batch) never
+    gathers in one task.
     """
-    p = read_table(spark, data_dir, "pathway_scores").distinct()
-    total = p.select("pathway").distinct().count()
-    per_tag = p.groupBy("sample_tag").agg(
-        F.count_distinct("batch_id").alias("n_batches"), F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("pathway").alias("n_pathways"), F.count_if(F.col("score").isNull()).alias("n_missing"))
+    p = read_table(spark, data_dir, "pathway_scores")
+    pathways = pathway_names(p)
+    total, words = len(pathways), range(-(-len(pathways) // 64))
+    runs = scores_by_run(p, pathways).distinct().groupBy("batch_id", "sample_tag").agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("score").isNull()).alias("n_missing"),
+        *[F.bit_or(F.when(F.floor(F.col("place") / 64) == w, F.expr("shiftleft(1L, place % 64)"))).alias(f"seen{w}") for w in words])
+    tags = runs.groupBy("sample_tag").agg(F.count("*").alias("n_batches"), F.sum("n_rows").alias("n_rows"), F.sum("n_missing").alias("n_missing"),
+                                          *[F.bit_or(f"seen{w}").alias(f"seen{w}") for w in words])
+    seen = sum((F.coalesce(F.bit_count(f"seen{w}"), F.lit(0)) for w in words), F.lit(0)).cast("long")
+    per_tag = tags.select("sample_tag", "n_batches", "n_rows", seen.alias("n_pathways"), "n_missing")
     out = per_tag.select("*", ((F.col("n_pathways") == total) & (F.col("n_missing") == 0)).alias("complete"),
                          (F.col("n_batches") > 1).alias("repeated")).checkpoint(eager=True)
     out.where("repeated").select("sample_tag", "n_batches").write.mode("overwrite").parquet(

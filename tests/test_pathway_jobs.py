@@ -40,3 +40,10 @@ def test_scores_move_once_to_become_a_row(spark):
     assert matrix.columns == ["batch_id", "sample_tag", "down", "up"]
     assert sorted(map(tuple, matrix.collect())) == [("b1", "s", None, 1.0), ("b2", "s", 3.0, None)]
     assert matrix._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
+
+
+def test_pathways_of_a_tag_are_counted_over_its_batches(spark, tmp_path):
+    rows = [("b1", "s", f"p{i}", 1.0) for i in range(70)] + [("b2", "s", f"p{i}", None) for i in range(60, 100)] + [("b2", "t", "p99", 1.0)] * 2
+    spark.createDataFrame(rows, "batch_id string, sample_tag string, pathway string, score double").write.parquet(f"{tmp_path}/pathway_scores.parquet")
+    found = PJ.pathway_matrix_check(spark, str(tmp_path), str(tmp_path / "out"))
+    assert sorted(map(tuple, found.collect())) == [("s", 2, 110, 100, 40, False, True), ("t", 1, 1, 1, 0, False, False)]
