@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import ID_TAG_PATTERN, extract_cycle, strip_id_tag
-from cohortlab.operators.cohort import pathway_matrix, pathway_names, scores_by_run
+from cohortlab.operators.cohort import MANY_ROWS, pathway_matrix, pathway_names, scores_by_run
 from cohortlab.session import work_dir
 from cohortlab.sources.tables import read_table
 
@@ -42,14 +42,23 @@ def pathway_matrix_check(spark: SparkSession, data_dir: str, out_dir: str | None
     return out
 
 
+def single_runs(scores: DataFrame, tags: DataFrame) -> DataFrame:
+    """The distinct scores of the tags with one batch; ``tags`` has each tag's number of ``batches``.
+
+    Tags in very many batches, like the pooled control, leave before the scores move to the task of their tag.
+    """
+    frequent = tags.where(F.col("batches") > MANY_ROWS).select("sample_tag")  # at most one for so many runs
+    rest = scores.join(F.broadcast(frequent), "sample_tag", "left_anti").repartition("sample_tag")
+    return rest.distinct().join(tags.where("batches > 1").select("sample_tag"), "sample_tag", "left_anti")
+
+
 def select_pathways_by_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population variance of cycle-1 patient scores per pathway; keep all when p < n/2, else the top fifth."""
-    p = read_table(spark, data_dir, "pathway_scores").distinct().where(F.col("sample_tag").rlike(CYCLE1_TAG))
-    repeated = (p.groupBy("sample_tag").agg(F.count_distinct("batch_id").alias("b")).where("b > 1")
-                .select("sample_tag"))
-    p = p.join(repeated, "sample_tag", "left_anti").checkpoint(eager=True)
-    n = p.select("sample_tag").distinct().count()
-    stats = p.groupBy("pathway").agg(F.count("score").alias("n_values"), F.var_pop("score").alias("variance"))
+    p = read_table(spark, data_dir, "pathway_scores").where(F.col("sample_tag").rlike(CYCLE1_TAG))
+    tags = p.select("sample_tag", "batch_id").distinct().groupBy("sample_tag").agg(F.count("*").alias("batches")).checkpoint(eager=True)
+    n = tags.where("batches = 1").count()
+    stats = single_runs(p, tags).groupBy("pathway").agg(
+        F.count("score").alias("n_values"), F.var_pop("score").alias("variance")).checkpoint(eager=True)
     n_pathways = stats.count()
     keep_all = n_pathways < n / 2
     cut = math.ceil(0.2 * n_pathways)

@@ -1,6 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
-from cohortlab.operators.cohort import pathway_matrix
+from cohortlab.operators.cohort import MANY_ROWS, pathway_matrix
 from cohortlab.plans import pathway_jobs as PJ
 from tests.oracle import assert_same, duck
 
@@ -42,6 +43,14 @@ def test_scores_move_once_to_become_a_row(spark):
     assert matrix._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
 
 
+def test_a_control_in_every_batch_does_not_fill_a_task(spark):
+    control = [(f"b{i}", "control", "up", 1.0) for i in range(MANY_ROWS + 1)]
+    scores = spark.createDataFrame([*control, ("b1", "a", "up", 1.0), ("b1", "a", "up", 1.0), ("b1", "c", "up", 1.0), ("b2", "c", "up", 1.0)],
+                                   "batch_id string, sample_tag string, pathway string, score double")
+    tags = scores.groupBy("sample_tag").agg(F.count_distinct("batch_id").alias("batches"))
+    assert [tuple(r) for r in PJ.single_runs(scores, tags).select("batch_id", "sample_tag", "score").collect()] == [("b1", "a", 1.0)]
+
+
 def test_pathways_of_a_tag_are_counted_over_its_batches(spark, tmp_path):
     rows = [("b1", "s", f"p{i}", 1.0) for i in range(70)] + [("b2", "s", f"p{i}", None) for i in range(60, 100)] + [("b2", "t", "p99", 1.0)] * 2
     spark.createDataFrame(rows, "batch_id string, sample_tag string, pathway string, score double").write.parquet(f"{tmp_path}/pathway_scores.parquet")
