@@ -1,6 +1,7 @@
 import pytest
 
 from cohortlab.operators import boosting as B
+from cohortlab.plans import study_jobs as SJ
 
 
 def test_best_round_golden():
@@ -40,3 +41,14 @@ def test_learning_curve_and_best_round_tables(spark):
     s = B.learning_curves(curves)
     b = B.best_rounds(s).collect()[0]
     assert b["best_round"] == 2 and b["best_value"] == pytest.approx(0.7)
+
+
+def test_cross_validation_takes_few_jobs_for_all_rounds(spark, sf001):
+    jobs = lambda: {*spark.sparkContext.statusTracker().getJobIdsForGroup(None)}
+    before = jobs()
+    curves = SJ.cv_boosting(spark, sf001).toPandas()
+    assert len(jobs() - before) < 80
+    last = curves["round"].max()
+    assert 100 < last <= 500 and len(curves) == len(curves.drop_duplicates(["fold", "round", "split", "metric"])) == 3 * last * 2 * 4
+    means = curves[(curves.split == "test") & (curves.metric == "aucpr")].groupby("round")["value"].mean()
+    assert last == min(500, means.idxmax() + 100)
