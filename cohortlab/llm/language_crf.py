@@ -29,6 +29,8 @@ PARTS = 256
 FEATURES, LEXICON = 1 << 16, 2_000
 #: Training sequences join pieces of passages, so that they switch languages.
 SEQUENCE, PIECE, BATCH, EPOCHS = 60, 15, 64, 4
+#: What a worker keeps of the words' scores, in bytes. It stays taken for a while after the last task, when later stages need the room.
+KEPT_BYTES = 50_000_000
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -163,7 +165,7 @@ class Labeller:
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        self._known = RecentValues(model.emissions)
+        self._known = RecentValues(model.emissions, KEPT_BYTES)
 
     def words(self, texts: list[str]) -> list[tuple[list[str], np.ndarray]]:
         """The words of each text and the probabilities of their labels; 0 for words without letters."""

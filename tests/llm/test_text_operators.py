@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 from functools import lru_cache
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -172,6 +173,15 @@ def test_language_of_words_and_texts(spark):
     assert {r.lang_pred for r in language_crf.identify(odd, language_crf.train(labelled.limit(0))).collect()} == {"und"}
 
 
+def test_labelling_many_words_keeps_few_of_their_scores():
+    """Made-up words, scored alike; what a worker keeps of them stays small."""
+    model = SimpleNamespace(languages=["de", "en"], transitions=np.zeros((2, 2)), emissions=lambda words: [np.array([0, 1, 1], np.float32).tobytes()] * len(words))
+    labeller = language_crf.Labeller(model)
+    for i in range(10):
+        assert labeller.texts([" ".join(f"word{i}x{k}" for k in range(50_000))])[0] == ["en"]
+    assert labeller._known._bytes < 80_000_000
+
+
 @lru_cache
 def finder():
     return license_match.NoticeFinder(license_match.NOTICES)
