@@ -2,6 +2,7 @@
 
 import pytest
 
+from cohortlab.operators import cohort as C
 from cohortlab.plans import report_jobs as RJ
 from cohortlab.plans import study_jobs as SJ
 from cohortlab.sources import results as R
@@ -75,3 +76,24 @@ def test_results_are_replaced_by_version(spark, tmp_path):
 def test_failed_experiment_is_recorded(spark, sf01, tmp_path):
     out = SJ.sweep(spark, sf01, str(tmp_path), seeds=(42,), budget=SMALL, only=("misnamed_label",)).collect()
     assert len(out) == 1 and out[0]["status"] == "failed" and out[0]["auc"] is None and out[0]["error"]
+
+
+def test_only_cohorts_with_open_runs_are_stored(spark, tmp_path, monkeypatch):
+    kept = []
+
+    class Rows:
+        def __init__(self, name):
+            self.name = name
+
+        def checkpoint(self, eager):
+            kept.append(self.name)
+            return self
+
+    def fail(*_):
+        raise ValueError("not trained in this test")
+
+    found = [C.Experiment("a", "x", ("mrmr",)), C.Experiment("b", "x", ("boruta_rf",))]
+    monkeypatch.setattr(SJ, "experiment_cohorts", lambda *_: (found, {e.name: SJ.Cohort(e.name, Rows(e.name), [], []) for e in found}))
+    monkeypatch.setattr(SJ, "holdout_evaluation_run", fail)
+    runs = SJ.sweep(spark, "", str(tmp_path), seeds=(42,), selectors=("mrmr",)).collect()
+    assert kept == ["a"] and [(r.experiment, r.status) for r in runs] == [("a", "failed")]
