@@ -26,7 +26,7 @@ from cohortlab.llm.recent import RecentValues
 
 #: White space, then other characters.  U+001C to U+001F count as white space in Python's ``re`` only.
 CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-SPACE_FIRST = re.compile(r"[^\S\x1c-\x1f]")
+SPACES = frozenset(re.findall(r"[^\S\x1c-\x1f]", "".join(map(chr, range(0x3001)))))
 #: Chunks joined into one text for the library, which has a cost for every call and text.
 CHUNKS_A_CALL = 500
 
@@ -76,31 +76,31 @@ class ByteBpe:
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         # A chunk with white space only in front can stand among others; the first and last of a text stand alone.
-        inner = [i for i, c in enumerate(chunks) if SPACE_FIRST.match(c) and not SPACE_FIRST.match(c[-1])]
+        inner = [i for i, c in enumerate(chunks) if c[0] in SPACES and c[-1] not in SPACES]
         groups = [inner[i:i + CHUNKS_A_CALL] for i in range(0, len(inner), CHUNKS_A_CALL)]
         groups += [[i] for i in sorted({*range(len(chunks))}.difference(inner))]
         out = [b""] * len(chunks)
-        texts = ["".join(chunks[i] for i in g) for g in groups]
+        texts = ["".join(map(chunks.__getitem__, g)) for g in groups]
         for group, found in zip(groups, self.library.encode_batch_fast(texts, add_special_tokens=False), strict=True):
             ids = np.array(found.ids, dtype="<u4")
             if len(group) == 1:
                 out[group[0]] = ids.tobytes()
                 continue
             token_ends = np.cumsum(self.lengths[ids])
-            chunk_ends = np.cumsum([len(chunks[i].encode()) for i in group])
+            chunk_ends = np.cumsum([*map(len, map(str.encode, map(chunks.__getitem__, group)))])
             cuts = np.searchsorted(token_ends, chunk_ends)
             if not np.array_equal(token_ends[cuts], chunk_ends):
                 raise ValueError("the tokenizer joins words across white space; it is not a byte-level BPE of this kind")
-            start = 0
-            for i, end in zip(group, (cuts + 1).tolist(), strict=True):
-                out[i] = ids[start:end].tobytes()
+            raw, start = ids.tobytes(), 0
+            for i, end in zip(group, (4 * (cuts + 1)).tolist(), strict=True):
+                out[i] = raw[start:end]
                 start = end
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         chunks = [CHUNK.findall(text) for text in texts]
-        ids = self._chunks.covering({c for row in chunks for c in row})
+        ids = self._chunks.covering(set().union(*chunks))
         return [b"".join(map(ids.__getitem__, row)) for row in chunks]
 
     def decode(self, ids: bytes) -> bytes:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from sys import getsizeof
 
 #: What a dictionary needs for an entry, besides the key and the value, in bytes.
@@ -35,11 +35,11 @@ class RecentValues:
         if self._bytes > self._max:
             self._known = {k: self._known[k] for k in keys if k in self._known}
             self._bytes = self._size(self._known)
-        unknown = [k for k in keys if k not in self._known]
+        unknown = [*keys.difference(self._known)]
         if unknown:
             self._known.update(zip(unknown, self._compute(unknown), strict=True))
             self._bytes += self._size(unknown)
         return self._known
 
-    def _size(self, keys: Iterable[str]) -> int:
-        return sum(getsizeof(k) + getsizeof(self._known[k]) + ENTRY_BYTES for k in keys)
+    def _size(self, keys: Collection[str]) -> int:
+        return sum(map(getsizeof, keys)) + sum(map(getsizeof, map(self._known.__getitem__, keys))) + ENTRY_BYTES * len(keys)

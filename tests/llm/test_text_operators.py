@@ -1,6 +1,7 @@
 """Text operators against brute-force versions and the tokenizer libraries, on small made-up rows with odd ones among them."""
 
 import base64
+import cProfile
 import hashlib
 import re
 import zlib
@@ -51,6 +52,15 @@ def test_encoding_equals_the_rank_files_own_library_and_decodes(docs):
     assert spans[0][0] == 0 and spans[-1][1] == len(text) and all(a < b for a, b in spans)
 
 
+def test_words_not_seen_before_need_no_calls_of_their_own():
+    """Made-up words; a function call for each would cost more than the library's own work."""
+    words = [f" w{i}é" for i in range(20_000)]
+    bpe, profile = byte_bpe.ByteBpe(jobs.tokenizer_file("byte_bpe_50k.json").decode()), cProfile.Profile()
+    ids = profile.runcall(bpe.encode, ["".join(words)])
+    assert bpe.decode(ids[0]).decode() == "".join(words)
+    assert sum(s.callcount for s in profile.getstats()) < len(words)
+
+
 def test_token_files_round_trip(spark, docs):
     definition = jobs.tokenizer_file("byte_bpe_50k.json").decode()
     library, path = Tokenizer.from_str(definition), work_dir(spark, "test_token_files") + "/files"
