@@ -125,8 +125,18 @@ def similar(x: np.ndarray, y: np.ndarray) -> bool:
     return 100 * common >= LEAST_PERCENT * (len(x) + len(y) - common)
 
 
-def overlaps(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def listed(ids: DataFrame, path: str) -> DataFrame:
+    """The different ``ids`` (one column) as ``doc_id``, stored.
+
+    So Spark knows how few they are: a join sends them to the documents and
+    need not shuffle every text for a handful of them.
+    """
+    return saved(ids.toDF("doc_id").distinct(), path)
+
+
+def overlaps(docs: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
     """``pairs`` (``a``, ``b``) with the sizes of their shingle sets' intersection (``common``) and union (``total``)."""
+    docs = docs.join(listed(pairs.select(F.explode(F.array("a", "b"))), path), "doc_id", "left_semi")
     b = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     texts = pairs.join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(b, "b")
 
@@ -193,7 +203,7 @@ def unsettled(shared: DataFrame, compared: DataFrame, joined: DataFrame) -> Data
     return others.select("key", "id", "component", "main").unionByName(mains.select("key", "id", "component", "main"))
 
 
-def other_links(docs: DataFrame, rows: DataFrame, signed: DataFrame) -> DataFrame:
+def other_links(docs: DataFrame, rows: DataFrame, signed: DataFrame, path: str) -> DataFrame:
     """Links between different components in one bucket, its first document aside; ``rows`` as from ``unsettled``.
 
     Rows of the first document's component are only compared with the others.
@@ -217,6 +227,8 @@ def other_links(docs: DataFrame, rows: DataFrame, signed: DataFrame) -> DataFram
         F.transform(F.sequence(mine, blocks("others") - 1), lambda j: step(mine, j, False, True)),
         F.transform(F.sequence(F.lit(0), mine), lambda i: step(i, mine, False, False))))
     dealt = rows.join(sizes, "key").withColumn("own", own).select("id", "component", F.explode(steps).alias("s")).select("s.*", "id", "component")
+    used = listed(rows.join(sizes, "key").select("id"), path)
+    signed, docs = (x.join(used, "doc_id", "left_semi") for x in (signed, docs))
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     together = dealt.join(signed.select(F.col("doc_id").alias("id"), "sketch", "keys"), "id").join(texts, "id").select(
         "step", "key", "left", "id", "component", "sketch", "keys", "text").repartition("step").sortWithinPartitions("step")
@@ -273,11 +285,11 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     banded = firsts.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
     buckets = banded.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     shared = saved(banded.join(buckets, "key"), f"{path}/shared")
-    stars = shared.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    compared = saved(overlaps(docs, stars), f"{path}/compared")
+    stars = saved(shared.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), f"{path}/stars")
+    compared = saved(overlaps(docs, stars, f"{path}/in_stars"), f"{path}/compared")
     joined = components(compared.where(100 * F.col("common") >= LEAST_PERCENT * F.col("total")).select("a", "b"), f"{path}/joined")
     rows = saved(unsettled(shared, compared, joined), f"{path}/unsettled")
-    late = saved(other_links(docs, rows, with_set), f"{path}/late")
+    late = saved(other_links(docs, rows, with_set, f"{path}/in_steps"), f"{path}/late")
     if not late.isEmpty():
         joined = components(late.union(joined), f"{path}/all_joined")
     first = F.coalesce("first_id", "doc_id")

@@ -53,7 +53,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def _first_of_copies(docs: DataFrame, id_col: str, repeated: DataFrame) -> DataFrame:
     """The document with the smallest id of each group, once; ``repeated`` has the ids of more than one row, all with the same text."""
-    copies = near_dedup.find_near_copies(docs, id_col).where(~F.col("kept")).select(F.col("doc_id").alias("copy_id")).distinct()
+    found = near_dedup.find_near_copies(docs, id_col).where(~F.col("kept")).select("doc_id")
+    copies = near_dedup.listed(found, f"{work_dir(docs.sparkSession, 'copies')}/ids").withColumnRenamed("doc_id", "copy_id")
     kept = docs.join(copies, docs[id_col] == copies["copy_id"], "left_anti")
     if repeated.isEmpty():
         return kept

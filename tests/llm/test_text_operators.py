@@ -169,6 +169,13 @@ def test_different_texts_under_one_id_are_both_kept(spark):
     assert Counter(map(tuple, got.collect())) == Counter([(1, PROSE), (3, own), (4, other), (None, own), (None, own)])
 
 
+def test_few_copies_go_without_a_shuffle_of_all_texts(spark):
+    table = spark.createDataFrame([(i, PROSE * (i + 1)) for i in range(6)], "doc_id long, text string")
+    kept = stages.drop_near_copies(spark, table, "")
+    assert [r.doc_id for r in kept.collect()] == [0]
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().toString()
+
+
 def test_language_of_words_and_texts(spark):
     """Made-up sentences in two languages; the model labels a text that switches between them."""
     english = [f"the {a} and the {b} were walking through the old garden with their friends" for a in ("cat", "king", "boy", "horse") for b in ("dog", "queen", "girl")]
