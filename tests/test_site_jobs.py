@@ -84,6 +84,24 @@ def test_pca_matches_numpy(spark, sf01):
         assert got[c.features[0]][f"explained_{j + 1}"] == pytest.approx(w[order[j]] / w.sum(), abs=1e-6)
 
 
+def test_correlations_take_one_pass_whatever_the_number_of_features(spark):
+    draw = np.random.default_rng(0)
+    values = draw.normal(size=(40, 100)) + draw.normal(size=(40, 1))
+    values[draw.random(values.shape) < 0.1] = np.nan
+    values[:, 3] = 2.0
+    names, jobs = [f"f{i}" for i in range(100)], []
+    rows = spark.createDataFrame([[None if np.isnan(x) else float(x) for x in row] for row in values], ", ".join(f"{f} double" for f in names))
+    for n in (10, 100):
+        spark.sparkContext.setJobGroup(f"correlations of {n}", "")
+        found = S.correlations(rows, names[:n])
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"correlations of {n}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
+    expected = rows.toPandas().corr()
+    assert all(r is None if "f3" in pair else r == pytest.approx(expected.loc[pair], abs=1e-9) for pair, r in found.items())
+    assert len(found) == 100 * 99
+
+
 def test_mrmr_matches_brute_force(spark, sf01):
     c = SJ.site_cohort(spark, sf01)
     got = S.by_mrmr(c.rows, c.features).orderBy("step").collect()
